@@ -288,3 +288,6 @@ r AS (SELECT pair_id, domain, v, max(v) OVER (PARTITION BY pair_id) AS top,
 SELECT p.pair_id, max(CASE WHEN r.v = r.top AND r.k = 1 THEN r.domain END) AS weak_domain,
        CAST(coalesce(max(r.top), 0) AS BIGINT) AS n_votes
 FROM holdout_pairs p LEFT JOIN r ON p.pair_id = r.pair_id GROUP BY p.pair_id"""
+
+
+TSV_ROUND_TRIP_SQL = "SELECT entity, text FROM entity_text_long"
