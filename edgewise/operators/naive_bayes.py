@@ -107,73 +107,80 @@ def build(counts: DataFrame, rows: DataFrame, vocabulary_size: int, alpha: float
     return Model(classes, features)
 
 
-def entity_partials(model: Model, needed: DataFrame, entity_features: DataFrame) -> DataFrame:
-    """(entity, side, group, partial map label -> score, known token count L) for the needed combos.
+def class_table(model: Model) -> DataFrame:
+    """One row per group: sorted labels with their priors and norms, and the class count K.
+
+    Bounded by the number of classes, so it is broadcast wherever it is joined.
+    """
+    per = model.classes.groupBy("group").agg(
+        F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_norm"))).alias("_c"))
+    return per.select("group",
+                      F.transform("_c", lambda c: c["label"]).alias("labels"),
+                      F.transform("_c", lambda c: c["log_prior"]).alias("priors"),
+                      F.transform("_c", lambda c: c["log_norm"]).alias("norms"),
+                      F.size("_c").alias("k"))
+
+
+def entity_partials(model: Model, needed: DataFrame, entity_features: DataFrame, classes: DataFrame) -> DataFrame:
+    """(entity, side, group, dense partial scores aligned to the group's labels, known token count L).
 
     ``needed``: distinct (entity, side, group). Common tokens make the token
     join skewed; adaptive execution splits those partitions. Each final group
-    is one entity and side, holding at most one entry per class.
+    is one entity and side, holding at most one entry per class; the dense
+    array is built once per entity, never per pair.
     """
+    idx = F.broadcast(classes.select("group", F.posexplode("labels").alias("i", "label")))
     toks = needed.join(entity_features, "entity")
     lengths = toks.groupBy("entity", "side", "group").agg(F.sum("tf").alias("L"))
-    contrib = (toks.join(model.features, ["group", "side", "token"])
-               .groupBy("entity", "side", "group", "label").agg(F.sum(F.col("tf") * F.col("w")).alias("s")))
-    maps = contrib.groupBy("entity", "side", "group").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("m"))
-    return lengths.join(maps, ["entity", "side", "group"], "left")
+    contrib = (toks.join(model.features, ["group", "side", "token"]).join(idx, ["group", "label"])
+               .groupBy("entity", "side", "group", "i").agg(F.sum(F.col("tf") * F.col("w")).alias("s")))
+    sparse = contrib.groupBy("entity", "side", "group").agg(F.map_from_entries(F.collect_list(F.struct("i", "s"))).alias("m"))
+    dense = (sparse.join(F.broadcast(classes.select("group", "k")), "group")
+             .select("entity", "side", "group",
+                     F.transform(F.sequence(F.lit(0), F.col("k") - 1),
+                                 lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0))).alias("v")))
+    return lengths.join(dense, ["entity", "side", "group"], "left")
 
 
 def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataFrame:
     """Class probabilities for each query (qid, group, head, tail).
 
-    Returns (qid, group, probs array<struct<label, p>> sorted by label,
-    predicted, p_max). A group without classes gives null predicted.
+    Returns the query columns plus probs (array<struct<label, p>> in label
+    order), predicted (ties to the smallest label) and p_max. A group
+    without classes gives null predicted.
     """
+    classes = class_table(model)
     needed = (queries.select(F.col("head").alias("entity"), F.lit("h").alias("side"), "group")
               .unionByName(queries.select(F.col("tail").alias("entity"), F.lit("t").alias("side"), "group"))
               .where(F.col("entity").isNotNull()).distinct())
-    parts = entity_partials(model, needed, entity_features)
-    # One row per group with its classes: bounded by the number of classes, so broadcast.
-    classes = model.classes.groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_norm"))).alias("cls"))
+    parts = entity_partials(model, needed, entity_features, classes)
     hp = parts.where(F.col("side") == "h").select(F.col("entity").alias("head"), "group",
-                                                   F.col("m").alias("hm"), F.col("L").alias("hl"))
+                                                   F.col("v").alias("hv"), F.col("L").alias("hl"))
     tp = parts.where(F.col("side") == "t").select(F.col("entity").alias("tail"), "group",
-                                                   F.col("m").alias("tm"), F.col("L").alias("tl"))
+                                                   F.col("v").alias("tv"), F.col("L").alias("tl"))
     q = (queries.join(F.broadcast(classes), "group", "left")
          .join(hp, ["head", "group"], "left").join(tp, ["tail", "group"], "left"))
     length = F.coalesce(F.col("hl"), F.lit(0)) + F.coalesce(F.col("tl"), F.lit(0))
-
-    def class_score(c):
-        part_h = F.coalesce(F.try_element_at(F.col("hm"), c["label"]), F.lit(0.0))
-        part_t = F.coalesce(F.try_element_at(F.col("tm"), c["label"]), F.lit(0.0))
-        return F.struct(c["label"].alias("label"),
-                        (c["log_prior"] + part_h + part_t + length * c["log_norm"]).alias("s"))
-
-    empty_cls = F.array().cast("array<struct<label:string,log_prior:double,log_norm:double>>")
-    scores = F.transform(F.coalesce("cls", empty_cls), class_score)
-    # One pass over the class scores: an online log-sum-exp keeps the running
-    # maximum and the scaled sum, and the finish step turns the buffer into
-    # probabilities, the arg-max (ties to the smallest label) and its
-    # probability. The score array is therefore evaluated exactly once.
-    init = F.struct(F.array().cast("array<struct<label:string,s:double>>").alias("l"),
-                    F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("z"))
+    zeros = F.array_repeat(F.lit(0.0), F.coalesce(F.col("k"), F.lit(0)))
+    base = F.zip_with(F.col("priors"), F.col("norms"), lambda p, n: p + length * n)
+    parts_sum = F.zip_with(F.coalesce(F.col("hv"), zeros), F.coalesce(F.col("tv"), zeros), lambda a, b: a + b)
+    scored = q.withColumn("_s", F.zip_with(base, parts_sum, lambda a, b: a + b))
+    # One pass of online log-sum-exp: running maximum m and scaled sum z.
+    init = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("z"))
 
     def merge(acc, x):
-        m2 = F.greatest(acc["m"], x["s"])
-        return F.struct(F.concat(acc["l"], F.array(x)).alias("l"), m2.alias("m"),
-                        (acc["z"] * F.exp(acc["m"] - m2) + F.exp(x["s"] - m2)).alias("z"))
-
-    def finish(acc):
-        probs = F.transform(acc["l"], lambda x: F.struct(
-            x["label"].alias("label"), F.try_divide(F.exp(x["s"] - acc["m"]), acc["z"]).alias("p")))
-        best = F.array_min(F.transform(acc["l"], lambda x: F.struct(
-            F.round(acc["m"] - x["s"], 12).alias("d"), x["label"].alias("label"))))
-        return F.struct(probs.alias("probs"), best["label"].alias("predicted"),
-                        F.try_divide(F.lit(1.0), acc["z"]).alias("p_max"))
-
-    out = q.withColumn("_r", F.aggregate(scores, init, merge, finish))
-    return out.select(*queries.columns, "_r.probs", "_r.predicted", "_r.p_max")
+        m2 = F.greatest(acc["m"], x)
+        return F.struct(m2.alias("m"), (acc["z"] * F.exp(acc["m"] - m2) + F.exp(x - m2)).alias("z"))
+
+    scored = scored.withColumn("_st", F.aggregate("_s", init, merge))
+    st = F.col("_st")
+    probs = F.zip_with(F.col("labels"), F.transform("_s", lambda x: F.try_divide(F.exp(x - st["m"]), st["z"])),
+                       lambda label, p: F.struct(label.alias("label"), p.alias("p")))
+    tol = F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(st["m"]))
+    first_top = F.array_position(F.transform("_s", lambda x: x >= st["m"] - tol), True)
+    predicted = F.when(first_top > 0, F.element_at(F.col("labels"), first_top.cast("int")))
+    return scored.select(*queries.columns, probs.alias("probs"), predicted.alias("predicted"),
+                         F.try_divide(F.lit(1.0), st["z"]).alias("p_max"))
 
 
 def p_of(label_col: str = "label"):
