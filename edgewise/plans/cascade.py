@@ -34,6 +34,9 @@ COARSE_ROUNDS = 4
 SPECIALIST_ROUNDS = 4
 CHUNK_SEED = 7
 COARSE_GROUP = "*"
+# Long descriptions repeat words many times; counting each token once per
+# entity keeps long texts from dominating the specialists' scores.
+LONG_TEXT_BINARY = True
 LOG_COLUMNS = ["run_id", "model", "domain", "round", "split", "metric", "value", "logged_at"]
 
 
@@ -54,19 +57,22 @@ _FEATURES: dict[tuple, tuple[DataFrame, int]] = {}
 
 
 def text_features(spark: SparkSession, base: str, kind: str, train_pairs: DataFrame,
-                  scope: str = "") -> tuple[DataFrame, int]:
+                  scope: str = "", binary: bool = False) -> tuple[DataFrame, int]:
     """Per-entity token counts of one description kind, limited to a vocabulary fitted on ``train_pairs``.
 
     The result is checkpointed and reused by later jobs of the same
     application on the same inputs (``scope`` names the training set).
     """
-    memo = (spark.sparkContext.applicationId, base, kind, scope)
+    memo = (spark.sparkContext.applicationId, base, kind, scope, binary)
     if memo in _FEATURES:
         return _FEATURES[memo]
     texts = load(spark, base).text(kind)
     vocab = enc.fit_vocabulary(enc.token_counts(train_pairs, texts)).checkpoint(eager=True)
     size = vocab.count()
-    feats = nb.restrict(nb.entity_token_counts(texts, tokenize), vocab).checkpoint(eager=True)
+    feats = nb.restrict(nb.entity_token_counts(texts, tokenize), vocab)
+    if binary:
+        feats = feats.withColumn("tf", F.lit(1).cast("long"))
+    feats = feats.checkpoint(eager=True)
     _FEATURES[memo] = (feats, size)
     return feats, size
 
@@ -251,7 +257,7 @@ def specialist_paths(spark: SparkSession, base: str, n_specialists: int) -> tupl
 
 def specialist_features(spark: SparkSession, base: str, examples: DataFrame) -> tuple[DataFrame, int]:
     return text_features(spark, base, "long", examples.where(F.col("split") == "train").select("head", "tail"),
-                         f"specialists-{examples.select('group').distinct().count()}")
+                         f"specialists-{examples.select('group').distinct().count()}", binary=LONG_TEXT_BINARY)
 
 
 def train_specialists(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> nb.Model:
