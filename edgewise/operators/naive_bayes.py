@@ -41,8 +41,9 @@ class Model:
     features: DataFrame
 
     def save(self, path: str, partition_by_group: bool = False) -> None:
-        self.classes.write.mode("overwrite").parquet(f"{path}/classes")
-        writer = self.features.write.mode("overwrite")
+        """Write the model into the new folder ``path``."""
+        self.classes.write.mode("errorifexists").parquet(f"{path}/classes")
+        writer = self.features.write.mode("errorifexists")
         if partition_by_group:
             writer = writer.partitionBy("group")
         writer.parquet(f"{path}/features")

@@ -27,6 +27,7 @@ from edgewise.operators import triples as tr
 from edgewise.plans.common import load
 from edgewise.plans.feed import SPECIALIST_COUNT, specialist_table
 from edgewise.session import table_path
+from edgewise.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -140,10 +141,19 @@ def train_and_persist(examples: DataFrame, feats: DataFrame, vocab_size: int, ro
     groups = [r["group"] for r in train.select("group").distinct().collect()]
     best_all = {g: best.get(g, rounds) for g in groups}
     model = model_at_round(counts, rows, vocab_size, rounds, best_all)
-    model.save(path, partition_by_group=(model_name == "specialist"))
+    store = VersionedTable(examples.sparkSession, path)
+    version = store.new_version_path()
+    model.save(version, partition_by_group=(model_name == "specialist"))
+    store.point_to(version)
     return best_all
 
 
+def load_persisted(spark: SparkSession, path: str) -> nb.Model | None:
+    """The current persisted model under ``path``, or None when none is stored."""
+    current = VersionedTable(spark, path).current_path()
+    return None if current is None else nb.Model.load(spark, current)
+
+
 # --- coarse domain model --------------------------------------------------------
 
 def coarse_examples(spark: SparkSession, base: str) -> DataFrame:
@@ -168,18 +178,14 @@ def train_coarse(spark: SparkSession, base: str) -> nb.Model:
     feats, size = coarse_features(spark, base, ex)
     path, log_path = coarse_paths(spark, base)
     train_and_persist(ex, feats, size, COARSE_ROUNDS, "coarse", path, log_path)
-    return nb.Model.load(spark, path)
+    return load_persisted(spark, path)
 
 
 def coarse_model(spark: SparkSession, base: str) -> nb.Model:
     """The persisted coarse model, trained first when none is stored yet."""
     path, _ = coarse_paths(spark, base)
-    try:
-        model = nb.Model.load(spark, path)
-        model.classes.limit(1).count()
-        return model
-    except Exception:
-        return train_coarse(spark, base)
+    model = load_persisted(spark, path)
+    return model if model is not None else train_coarse(spark, base)
 
 
 def train_domain_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -265,17 +271,13 @@ def train_specialists(spark: SparkSession, base: str, n_specialists: int = SPECI
     feats, size = specialist_features(spark, base, ex)
     path, log_path = specialist_paths(spark, base, n_specialists)
     train_and_persist(ex, feats, size, SPECIALIST_ROUNDS, "specialist", path, log_path)
-    return nb.Model.load(spark, path)
+    return load_persisted(spark, path)
 
 
 def specialist_models(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> nb.Model:
     path, _ = specialist_paths(spark, base, n_specialists)
-    try:
-        model = nb.Model.load(spark, path)
-        model.classes.limit(1).count()
-        return model
-    except Exception:
-        return train_specialists(spark, base, n_specialists)
+    model = load_persisted(spark, path)
+    return model if model is not None else train_specialists(spark, base, n_specialists)
 
 
 def train_relation_specialists(spark: SparkSession, base: str) -> DataFrame:
@@ -338,11 +340,10 @@ def refine(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT
     j = _by_pair(b, answers)
     refined = j.select("line_no", "head", "relation", "tail", "upper_relation", "new_predict",
                        F.coalesce("new_predict", "relation").alias("final_relation"))
-    path = out_path or table_path(spark, f"refined-{base_key(base)}")
-    refined.write.mode("overwrite").parquet(path)
-    result = spark.read.parquet(path)
+    table = VersionedTable(spark, out_path or table_path(spark, f"refined-{base_key(base)}"))
+    result = table.commit(refined)
     changed = result.where(~F.col("final_relation").eqNullSafe(F.col("relation"))).count()
-    log.info("refined %s: %d guesses changed", path, changed)
+    log.info("refined %s: %d guesses changed", table.current_path(), changed)
     return result
 
 

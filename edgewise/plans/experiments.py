@@ -10,6 +10,7 @@ distributed aggregations rather than a loop of single-machine fits.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def incremental_domain_training(spark: SparkSession, base: str, max_rounds: int
     """
     run_dir = table_path(spark, f"incremental-{cs.base_key(base)}")
     history = VersionedTable(spark, f"{run_dir}/history")
-    best_model_path = f"{run_dir}/best_model"
+    best_model = VersionedTable(spark, f"{run_dir}/best_model")
     lab = cs.labelled(spark, base)
     ex = lab.select(F.col("edge_id").alias("qid"), F.lit("*").alias("group"), F.col("domain").alias("label"),
                     "head", "tail", "split", F.pmod("_h7", F.lit(max_rounds)).cast("int").alias("chunk"))
@@ -123,26 +124,32 @@ def incremental_domain_training(spark: SparkSession, base: str, max_rounds: int
         c_new = nb.feature_counts(chunk, feats)
         k_new = nb.class_rows(chunk)
         if r > 0:
-            c_prev = spark.read.parquet(f"{run_dir}/round={r}/counts")
-            k_prev = spark.read.parquet(f"{run_dir}/round={r}/rows")
+            c_prev = spark.read.parquet(rows_done[-1]["counts_path"])
+            k_prev = spark.read.parquet(rows_done[-1]["rows_path"])
             c_new = c_new.unionByName(c_prev).groupBy("group", "label", "side", "token").agg(F.sum("n").alias("n"))
             k_new = k_new.unionByName(k_prev).groupBy("group", "label").agg(F.sum("rows").alias("rows"))
-        c_new.write.mode("overwrite").parquet(f"{run_dir}/round={round_no}/counts")
-        k_new.write.mode("overwrite").parquet(f"{run_dir}/round={round_no}/rows")
-        model = nb.build(spark.read.parquet(f"{run_dir}/round={round_no}/counts"),
-                         spark.read.parquet(f"{run_dir}/round={round_no}/rows"), size)
+        # Each attempt writes new folders; only the folders named in the history count.
+        attempt = uuid.uuid4().hex
+        counts_path = f"{run_dir}/round={round_no}/counts-{attempt}"
+        rows_path = f"{run_dir}/round={round_no}/rows-{attempt}"
+        c_new.write.mode("errorifexists").parquet(counts_path)
+        k_new.write.mode("errorifexists").parquet(rows_path)
+        model = nb.build(spark.read.parquet(counts_path), spark.read.parquet(rows_path), size)
         m = {row["split"]: row for row in nb.metrics(nb.score(model, evaluated, feats), ["split"]).collect()}
         val_loss = m["validation"]["loss"] if "validation" in m else None
         earlier = [x["val_loss"] for x in rows_done if x["val_loss"] is not None]
         improved = val_loss is not None and (not earlier or val_loss < min(earlier))
         if improved:
-            model.save(best_model_path)
+            version = best_model.new_version_path()
+            model.save(version)
+            best_model.point_to(version)
         row = {"round": round_no, "train_loss": m["train"]["loss"] if "train" in m else None,
                "val_loss": val_loss, "val_accuracy": m["validation"]["accuracy"] if "validation" in m else None,
-               "improved": improved, "logged_at": time.time()}
+               "improved": improved, "logged_at": time.time(), "counts_path": counts_path, "rows_path": rows_path}
         all_rows = [r_.asDict() if hasattr(r_, "asDict") else r_ for r_ in rows_done] + [row]
         history.commit(spark.createDataFrame(
-            all_rows, "round int, train_loss double, val_loss double, val_accuracy double, improved boolean, logged_at double"))
+            all_rows, "round int, train_loss double, val_loss double, val_accuracy double, improved boolean, "
+                      "logged_at double, counts_path string, rows_path string"))
         rows_done = [x for x in all_rows]
         new_rounds += 1
     final = history.read()

@@ -16,6 +16,7 @@ from edgewise.operators import triples as tr
 from edgewise.operators.entity_text import described
 from edgewise.plans.common import FEED_CTE, PATH_ELEMENT_SQL, VALID_CTE, load, scalar, valid
 from edgewise.session import table_path
+from edgewise.sources.store import VersionedTable
 from edgewise.sources.tables import SCHEMAS
 
 SPECIALIST_COUNT = 22
@@ -27,19 +28,19 @@ RARE_BELOW = 3000
 def load_triples(spark: SparkSession, base: str) -> DataFrame:
     """Load the feed, quarantine invalid records, write the clean triple table.
 
-    Valid and invalid records come from one pass over the de-duplicated feed:
-    it is written once with its reason, then split by reason on read.
+    Valid and invalid records come from one pass over the de-duplicated feed,
+    kept in memory while both tables are written. Each table is a versioned
+    table: a run adds a new current version and replaces nothing in place.
     """
     t = load(spark, base)
-    checked = tr.with_reason(tr.feed_records(t.kg_assertions), t.relation_dict)
-    quarantine = table_path(spark, "quarantine_triples")
-    clean = table_path(spark, "triples")
-    (checked.where(F.col("reason").isNotNull()).select(*tr.FEED_COLUMNS, "reason")
-     .write.mode("overwrite").parquet(quarantine))
-    (checked.where(F.col("reason").isNull())
-     .select(*tr.FEED_COLUMNS, relation_domain("relation").alias("domain"))
-     .write.mode("overwrite").parquet(clean))
-    return spark.read.parquet(clean)
+    checked = tr.with_reason(tr.feed_records(t.kg_assertions), t.relation_dict).persist()
+    quarantine = VersionedTable(spark, table_path(spark, "quarantine_triples"))
+    clean = VersionedTable(spark, table_path(spark, "triples"))
+    quarantine.commit(checked.where(F.col("reason").isNotNull()).select(*tr.FEED_COLUMNS, "reason"))
+    out = clean.commit(checked.where(F.col("reason").isNull())
+                       .select(*tr.FEED_COLUMNS, relation_domain("relation").alias("domain")))
+    checked.unpersist()
+    return out
 
 
 LOAD_TRIPLES_SQL = f"WITH {VALID_CTE} SELECT edge_id, head, relation, tail, source, asserted_at, received_at, domain FROM valid"
@@ -376,9 +377,7 @@ def entity_graph_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def entity_graph(spark: SparkSession, base: str) -> DataFrame:
     """Build and write the directed multigraph edge table; return it read back."""
-    path = table_path(spark, "entity_graph")
-    entity_graph_edges(spark, base).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return VersionedTable(spark, table_path(spark, "entity_graph")).commit(entity_graph_edges(spark, base))
 
 
 ENTITY_GRAPH_SQL = f"""WITH {VALID_CTE}

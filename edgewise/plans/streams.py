@@ -21,9 +21,10 @@ from edgewise.streaming import hourly, ingest
 def run_ingest(spark: SparkSession, source: str, relation_dict: DataFrame, root: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream over everything available under ``source``; return the clean table."""
-    q = ingest.start_ingest(spark, source, relation_dict, f"{root}/triples", f"{root}/quarantine",
-                            f"{root}/checkpoint", available_now=True, max_files_per_trigger=max_files_per_trigger)
-    q.awaitTermination()
+    qs = ingest.start_ingest(spark, source, relation_dict, f"{root}/triples", f"{root}/quarantine",
+                             f"{root}/checkpoint", available_now=True, max_files_per_trigger=max_files_per_trigger)
+    for q in qs:
+        q.awaitTermination()
     return ingest.read_clean(spark, f"{root}/triples")
 
 

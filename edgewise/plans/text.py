@@ -19,6 +19,7 @@ from edgewise.operators import triples as tr
 from edgewise.plans.common import FEED_CTE, PATH_ELEMENT_SQL, load
 from edgewise.session import fresh_path, table_path
 from edgewise.sources import delimited
+from edgewise.sources.store import VersionedTable
 
 # DuckDB tokenizer of the same rule: lower case, 21 marks to spaces, split on space, drop empties.
 TOKENS_SQL = ("list_filter(string_split(translate(lower({c}), '!\"#$%&()*+,-./:;<=>?@', '                     '), ' '), "
@@ -36,11 +37,10 @@ TAGGED_TEXT_SQL = ("SELECT 'short' AS kind, entity, text FROM entity_text_short
 
 def load_entity_text(spark: SparkSession, base: str) -> DataFrame:
     """Both description tables, tagged by kind, written partitioned by kind and read back."""
-    path = table_path(spark, "entity_text")
-    _texts(spark, base).write.mode("overwrite").partitionBy("kind").parquet(path)
     schema = T.StructType([T.StructField("entity", T.StringType()), T.StructField("text", T.StringType()),
                            T.StructField("kind", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select("kind", "entity", "text")
+    table = VersionedTable(spark, table_path(spark, "entity_text"))
+    return table.commit(_texts(spark, base), ["kind"], schema).select("kind", "entity", "text")
 
 
 LOAD_ENTITY_TEXT_SQL = TAGGED_TEXT_SQL
@@ -111,12 +111,11 @@ EXAMPLE_COLUMNS = ["edge_id", "head", "relation", "tail", "head_text", "tail_tex
 
 
 def _write_examples(spark: SparkSession, df: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    """Write an example table partitioned by domain, replacing the previous version; read it back."""
-    path = table_path(spark, name)
-    df.select(*columns).write.mode("overwrite").partitionBy("domain").parquet(path)
+    """Write an example table partitioned by domain as its new current version; read it back."""
     schema = T.StructType([T.StructField(c, df.schema[c].dataType) for c in columns if c != "domain"]
                           + [T.StructField("domain", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    table = VersionedTable(spark, table_path(spark, name))
+    return table.commit(df.select(*columns), ["domain"], schema).select(*columns)
 
 
 def prepare_short_examples(spark: SparkSession, base: str) -> DataFrame:

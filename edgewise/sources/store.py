@@ -1,13 +1,18 @@
-"""A versioned table in the shared folder: each commit writes a new version
-folder, then a one-line pointer names it. Readers follow the pointer, so a
-failed or interrupted write never leaves a half-written current table.
+"""Versioned tables and folders in the shared folder.
+
+Each commit writes a new version folder, then appends a small pointer record
+naming it; readers follow the newest pointer. Nothing is ever overwritten or
+deleted, so a failed or interrupted write never leaves a half-written current
+version, and earlier versions stay readable.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 class VersionedTable:
@@ -16,26 +21,43 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     @property
-    def pointer(self) -> str:
-        return f"{self.path}/_CURRENT"
+    def pointers(self) -> str:
+        return f"{self.path}/_pointers"
 
     def current_path(self) -> str | None:
+        """The newest committed version folder, or None before the first commit."""
         try:
-            rows = self.spark.read.text(self.pointer).collect()
+            rows = self.spark.read.text(self.pointers).collect()
         except Exception:
             return None
-        return rows[0][0] if rows else None
+        if not rows:
+            return None
+        return max(r[0] for r in rows).split(" ", 1)[1]
+
+    def new_version_path(self) -> str:
+        return f"{self.path}/v-{uuid.uuid4().hex}"
 
-    def read(self) -> DataFrame | None:
+    def point_to(self, version: str) -> None:
+        """Make ``version`` current by appending a pointer record (ordered by commit time)."""
+        record = f"{time.time_ns():020d} {version}"
+        (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
+         .write.mode("append").text(self.pointers))
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         current = self.current_path()
-        return None if current is None else self.spark.read.parquet(current)
+        if current is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(current)
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        version = f"{self.path}/v-{uuid.uuid4().hex}"
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None,
+               schema: T.StructType | None = None) -> DataFrame:
+        """Write ``df`` as the new current version and return it read back."""
+        version = self.new_version_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        (self.spark.createDataFrame([(version,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(self.pointer))
-        return self.spark.read.parquet(version)
+        self.point_to(version)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(version)

@@ -7,18 +7,18 @@ either meets its original in the de-dup state, or arrives after the watermark
 has passed its timestamp and is dropped as late, which only copies can be.
 The watermark keeps the state bounded however long the feed runs.
 
-Each micro-batch is validated against the relation dictionary and written to
-its own batch folder of the clean table (and of the quarantine table) with
-overwrite. After a stop, Spark replays the last uncommitted batch with the
-same id and the same rows, so the replay rewrites the same folders: nothing
-is lost and nothing is written twice.
+Each micro-batch is validated against the relation dictionary (a small
+static table joined to the stream) and appended to the clean table or the
+quarantine table through Spark's Parquet file sink. After a stop, Spark
+replays the last uncommitted batch from the checkpoint and the sink's commit
+log ignores any files of the unfinished attempt: nothing is lost and nothing
+is written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewise.functions.text import relation_domain
@@ -39,28 +39,32 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def start_ingest(spark: SparkSession, source: str, relation_dict: DataFrame, table_dir: str, quarantine_dir: str,
-                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest query; each batch lands in ``{table_dir}/batch=<id>``."""
+                 checkpoint: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the ingest queries: valid records to ``table_dir``, failing ones (with reason) to ``quarantine_dir``.
+
+    Both use Spark's Parquet file sink, whose commit log makes each
+    micro-batch visible exactly once; readers of the folders see only
+    committed files.
+    """
     declared = relation_dict.select("relation").dropDuplicates()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = tr.with_reason(batch, declared).persist()
-        (checked.where(F.col("reason").isNull()).select(*tr.FEED_COLUMNS)
-         .write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}"))
-        (checked.where(F.col("reason").isNotNull()).select(*tr.FEED_COLUMNS, "reason")
-         .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
-        checked.unpersist()
-
-    writer = (feed_stream(spark, source, max_files_per_trigger).writeStream
-              .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    checked = tr.with_reason(feed_stream(spark, source, max_files_per_trigger), declared)
+    outputs = [
+        (checked.where(F.col("reason").isNull()).select(*tr.FEED_COLUMNS), table_dir, "clean"),
+        (checked.where(F.col("reason").isNotNull()).select(*tr.FEED_COLUMNS, "reason"), quarantine_dir, "quarantine"),
+    ]
+    queries = []
+    for df, path, name in outputs:
+        writer = (df.writeStream.format("parquet").option("path", path)
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+        queries.append(writer.start())
+    return queries
 
 
 def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean triple table written by the ingest query."""
-    schema = T.StructType(SCHEMAS["kg_assertions"].fields + [T.StructField("batch", T.LongType())])
-    return spark.read.schema(schema).parquet(table_dir).select(*tr.FEED_COLUMNS)
+    """The clean triple table written by the ingest query (committed files only)."""
+    return spark.read.schema(SCHEMAS["kg_assertions"]).parquet(table_dir).select(*tr.FEED_COLUMNS)
 
 
 def with_domain(df: DataFrame) -> DataFrame:
