@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.functions.keys import pair_hash, split_of
-from edgewise.functions.text import tokenize
+from edgewise.functions.text import relation_domain, tokenize
 from edgewise.operators import encoding as enc
 from edgewise.operators import naive_bayes as nb
 from edgewise.operators import triples as tr
+from edgewise.operators.reconcile import known_relations
 from edgewise.plans.common import load
 from edgewise.plans.feed import SPECIALIST_COUNT, specialist_table
 from edgewise.session import table_path
@@ -349,3 +350,28 @@ def refine(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT
 
 def refine_baseline(spark: SparkSession, base: str) -> DataFrame:
     return refine(spark, base)
+
+
+def routing_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """How often the coarse model routes a holdout pair to the domain of the relation the graph holds for it.
+
+    Holdout pairs already present among valid triples have a known relation
+    (the one held by most of their records); its domain is the routing
+    target. One row per known domain with the pairs checked, those routed to
+    that domain, and the share; plus one row '(all)'. It shows where routing
+    errors send pairs to the wrong specialist, or to none.
+    """
+    t = load(spark, base)
+    known = known_relations(tr.valid_triples(t.kg_assertions, t.relation_dict))
+    k = known.select(F.col("head").alias("_mh"), F.col("tail").alias("_mt"),
+                     relation_domain("known_relation").alias("known_domain"))
+    pred = predict_holdout_domains(spark, base)
+    j = pred.join(k, (pred["head"] == k["_mh"]) & (pred["tail"] == k["_mt"]))
+    hit = (F.col("predicted_domain") == F.col("known_domain")).cast("int")
+    per = j.groupBy("known_domain").agg(F.count("*").alias("n_pairs"), F.sum(hit).alias("n_routed_right"))
+    overall = j.agg(F.lit("(all)").alias("known_domain"), F.count("*").alias("n_pairs"),
+                    F.sum(hit).alias("n_routed_right"))
+    out = per.unionByName(overall)
+    return out.select(F.col("known_domain").alias("domain"), "n_pairs",
+                      F.coalesce("n_routed_right", F.lit(0)).cast("long").alias("n_routed_right"),
+                      (F.col("n_routed_right") / F.col("n_pairs")).alias("accuracy"))

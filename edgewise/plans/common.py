@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.operators import triples as tr
+from edgewise.session import shared_root
 from edgewise.sources.tables import Tables
 
 
 def load(spark: SparkSession, base: str) -> Tables:
+    """The input tables of ``base``; also makes sure the session has a shared checkpoint folder."""
+    shared_root(spark)
     return Tables(spark, base)
 
 

@@ -31,13 +31,19 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and cut lineage under it, so it must be shared
-    storage that every executor can reach.
+    storage that every executor can reach. When the session names no
+    checkpoint folder, the session's warehouse folder (where Spark keeps
+    its managed tables) is used instead, and checkpoints go below it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{warehouse.rstrip('/')}/edgewise-checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

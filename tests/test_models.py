@@ -121,3 +121,12 @@ def test_incremental_training_resumes(spark, odd):
     rounds = sorted(r["round"] for r in full)
     assert rounds == list(range(1, len(rounds) + 1)) and len(rounds) >= 2
     assert sum(r["is_best"] for r in full) == 1
+
+
+def test_routing_accuracy_counts_known_pairs(spark, sf001):
+    rows = {r["domain"]: r for r in cascade.routing_accuracy(spark, sf001).collect()}
+    from edgewise.plans.reconcile import known_pair_relations
+    n_known = known_pair_relations(spark, sf001).count()
+    assert rows["(all)"]["n_pairs"] == n_known
+    assert sum(r["n_pairs"] for d, r in rows.items() if d != "(all)") == n_known
+    assert 0.0 <= rows["(all)"]["accuracy"] <= 1.0
