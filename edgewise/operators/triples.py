@@ -37,10 +37,13 @@ def with_reason(records: DataFrame, relation_dict: DataFrame) -> DataFrame:
 
 
 def valid_records(records: DataFrame, relation_dict: DataFrame) -> DataFrame:
-    """Records with non-null head and tail and a declared relation."""
-    declared = relation_dict.select("relation").dropDuplicates()
+    """Records with non-null head and tail and a declared relation.
+
+    A semi-join keeps each record once however often the dictionary repeats
+    a relation, so the dictionary needs no de-duplication first.
+    """
     return (records.where(F.col("head").isNotNull() & F.col("tail").isNotNull())
-            .join(declared, "relation", "left_semi"))
+            .join(relation_dict.select("relation"), "relation", "left_semi"))
 
 
 def valid_triples(assertions: DataFrame, relation_dict: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def edge_table(valid: DataFrame) -> DataFrame:
 
 def cleanse_triples(assertions: DataFrame, relation_dict: DataFrame) -> DataFrame:
     """Trim keys, drop bad rows and keep one row per distinct triple."""
-    declared = relation_dict.select("relation").dropDuplicates()
+    declared = relation_dict.select("relation")
     trimmed = assertions.select(
         "edge_id", "asserted_at",
         trim_white("head").alias("head"), trim_white("relation").alias("relation"),

@@ -130,3 +130,11 @@ def test_routing_accuracy_counts_known_pairs(spark, sf001):
     assert rows["(all)"]["n_pairs"] == n_known
     assert sum(r["n_pairs"] for d, r in rows.items() if d != "(all)") == n_known
     assert 0.0 <= rows["(all)"]["accuracy"] <= 1.0
+
+
+def test_ablation_pair_text_beats_majority(spark, sf001):
+    rows = {r["variant"]: r for r in experiments.ablate_text_inputs(spark, sf001).collect()}
+    assert set(rows) == {"head_short", "tail_short", "pair_short", "pair_long"}
+    assert len({r["n_test"] for r in rows.values()}) == 1
+    test_domains = [r["domain"] for r in cascade.train_domain_classifier(spark, sf001).collect()]
+    assert rows["pair_short"]["accuracy"] > _majority_share(test_domains)
