@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALPHA = 1.0
@@ -50,8 +50,8 @@ class Model:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Model":
-        classes = spark.read.schema("group string, label string, log_prior double, log_norm double").parquet(
-            f"{path}/classes")
+        classes = spark.read.schema(
+            "group string, label string, log_prior double, log_norm double, temp double").parquet(f"{path}/classes")
         features = spark.read.schema("side string, token string, label string, w double, group string").parquet(
             f"{path}/features").select("group", "side", "token", "label", "w")
         return Model(classes, features)
@@ -113,13 +113,16 @@ def class_table(model: Model) -> DataFrame:
 
     Bounded by the number of classes, so it is broadcast wherever it is joined.
     """
-    per = model.classes.groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_norm"))).alias("_c"))
+    classes = model.classes
+    temp = F.col("temp") if "temp" in classes.columns else F.lit(None).cast("double")
+    per = classes.groupBy("group").agg(
+        F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_norm"))).alias("_c"),
+        F.coalesce(F.max(temp), F.lit(1.0)).alias("temp"))
     return per.select("group",
                       F.transform("_c", lambda c: c["label"]).alias("labels"),
                       F.transform("_c", lambda c: c["log_prior"]).alias("priors"),
                       F.transform("_c", lambda c: c["log_norm"]).alias("norms"),
-                      F.size("_c").alias("k"))
+                      F.size("_c").alias("k"), "temp")
 
 
 def entity_partials(model: Model, needed: DataFrame, entity_features: DataFrame, classes: DataFrame) -> DataFrame:
@@ -143,12 +146,11 @@ def entity_partials(model: Model, needed: DataFrame, entity_features: DataFrame,
     return lengths.join(dense, ["entity", "side", "group"], "left")
 
 
-def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataFrame:
-    """Class probabilities for each query (qid, group, head, tail).
+def score_components(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataFrame:
+    """Per query: the group's labels, its priors and temperature, and the likelihood part of each class score.
 
-    Returns the query columns plus probs (array<struct<label, p>> in label
-    order), predicted (ties to the smallest label) and p_max. A group
-    without classes gives null predicted.
+    The log score of class c is prior_c + temp * lik_c, where lik_c is the
+    token part (head and tail partial scores plus the length term).
     """
     classes = class_table(model)
     needed = (queries.select(F.col("head").alias("entity"), F.lit("h").alias("side"), "group")
@@ -163,17 +165,32 @@ def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataF
          .join(hp, ["head", "group"], "left").join(tp, ["tail", "group"], "left"))
     length = F.coalesce(F.col("hl"), F.lit(0)) + F.coalesce(F.col("tl"), F.lit(0))
     zeros = F.array_repeat(F.lit(0.0), F.coalesce(F.col("k"), F.lit(0)))
-    base = F.zip_with(F.col("priors"), F.col("norms"), lambda p, n: p + length * n)
     parts_sum = F.zip_with(F.coalesce(F.col("hv"), zeros), F.coalesce(F.col("tv"), zeros), lambda a, b: a + b)
-    scored = q.withColumn("_s", F.zip_with(base, parts_sum, lambda a, b: a + b))
-    # One pass of online log-sum-exp: running maximum m and scaled sum z.
+    lik = F.zip_with(F.col("norms"), parts_sum, lambda n, x: x + length * n)
+    return q.select(*queries.columns, "labels", "priors", "temp", lik.alias("lik"))
+
+
+def _normalise(scores: Column):
+    """(max, scaled sum) of a score array in one online log-sum-exp pass."""
     init = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("z"))
 
     def merge(acc, x):
         m2 = F.greatest(acc["m"], x)
         return F.struct(m2.alias("m"), (acc["z"] * F.exp(acc["m"] - m2) + F.exp(x - m2)).alias("z"))
 
-    scored = scored.withColumn("_st", F.aggregate("_s", init, merge))
+    return F.aggregate(scores, init, merge)
+
+
+def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataFrame:
+    """Class probabilities for each query (qid, group, head, tail).
+
+    Returns the query columns plus probs (array<struct<label, p>> in label
+    order), predicted (ties to the smallest label) and p_max. A group
+    without classes gives null predicted.
+    """
+    comp = score_components(model, queries, entity_features)
+    scored = comp.withColumn("_s", F.zip_with("priors", "lik", lambda p, x: p + F.col("temp") * x))
+    scored = scored.withColumn("_st", _normalise(F.col("_s")))
     st = F.col("_st")
     probs = F.zip_with(F.col("labels"), F.transform("_s", lambda x: F.try_divide(F.exp(x - st["m"]), st["z"])),
                        lambda label, p: F.struct(label.alias("label"), p.alias("p")))
@@ -184,6 +201,37 @@ def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataF
                          F.try_divide(F.lit(1.0), st["z"]).alias("p_max"))
 
 
+TEMPERATURES = [1.0, 0.5, 0.25, 0.1, 0.05, 0.02]
+
+
+def fit_temperature(model: Model, held_out: DataFrame, entity_features: DataFrame,
+                    label_col: str = "label", grid: list[float] | None = None) -> DataFrame:
+    """(group, temp): per group, the grid temperature with the lowest held-out loss (largest on a tie).
+
+    Scaling only the likelihood part leaves the prior as it is, so an
+    over-confident group is pulled toward its class frequencies. Every grid
+    value is evaluated in the same pass over the held-out rows.
+    """
+    grid = grid or TEMPERATURES
+    comp = score_components(model, held_out, entity_features)
+    rows = comp.select("group", label_col, "labels", "priors", "lik",
+                       F.explode(F.array(*[F.lit(t) for t in grid])).alias("t"))
+    rows = rows.withColumn("_s", F.zip_with("priors", "lik", lambda p, x: p + F.col("t") * x))
+    rows = rows.withColumn("_st", _normalise(F.col("_s")))
+    pos = F.array_position("labels", F.col(label_col))
+    p_true = F.when(pos > 0, F.exp(F.element_at("_s", pos.cast("int")) - F.col("_st.m")) / F.col("_st.z"))
+    clipped = F.least(F.greatest(F.coalesce(p_true, F.lit(0.0)), F.lit(CLIP)), F.lit(1.0 - CLIP))
+    losses = rows.groupBy("group", "t").agg(F.avg(-F.log(clipped)).alias("loss"))
+    best = losses.groupBy("group").agg(F.min(F.struct("loss", (-F.col("t")).alias("nt"))).alias("_b"))
+    return best.select("group", (-F.col("_b.nt")).alias("temp"))
+
+
+def with_temperature(model: Model, temps: DataFrame) -> Model:
+    """The model with per-group temperatures attached to its class table."""
+    classes = model.classes.drop("temp") if "temp" in model.classes.columns else model.classes
+    return Model(classes.join(F.broadcast(temps), "group", "left"), model.features)
+
+
 def p_of(label_col: str = "label"):
     """Probability given to ``label_col`` in the ``probs`` array (0 when absent)."""
     hit = F.get(F.filter("probs", lambda x: x["label"] == F.col(label_col)), 0)

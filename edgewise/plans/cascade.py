@@ -6,8 +6,9 @@ of a pair stays on one side. Each model trains in rounds: round r adds the
 r-th hash chunk of the training pairs to the counts of round r - 1 (naive
 Bayes counts add up), is scored on train and validation rows, and its metrics
 are appended to the training log. The round with the lowest validation loss
-(earliest on a tie) is persisted, and the persisted model is what later jobs
-load.
+(earliest on a tie) is kept, its confidence is calibrated on the validation
+rows (a per-group temperature on the likelihood part of the score), and that
+model is persisted; the persisted model is what later jobs load.
 """
 
 from __future__ import annotations
@@ -142,6 +143,9 @@ def train_and_persist(examples: DataFrame, feats: DataFrame, vocab_size: int, ro
     groups = [r["group"] for r in train.select("group").distinct().collect()]
     best_all = {g: best.get(g, rounds) for g in groups}
     model = model_at_round(counts, rows, vocab_size, rounds, best_all)
+    # Calibrate each group's confidence on the validation rows before persisting.
+    held_out = examples.where(F.col("split") == "validation")
+    model = nb.with_temperature(model, nb.fit_temperature(model, held_out, feats).checkpoint(eager=True))
     store = VersionedTable(examples.sparkSession, path)
     version = store.new_version_path()
     model.save(version, partition_by_group=(model_name == "specialist"))
