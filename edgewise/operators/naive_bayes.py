@@ -32,7 +32,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALPHA = 1.0
-SIDES = ("h", "t")
 
 
 @dataclass

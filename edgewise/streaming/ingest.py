@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgewise.functions.text import relation_domain
 from edgewise.operators import triples as tr
 from edgewise.sources.tables import SCHEMAS
 
@@ -65,7 +64,3 @@ def start_ingest(spark: SparkSession, source: str, relation_dict: DataFrame, tab
 def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean triple table written by the ingest query (committed files only)."""
     return spark.read.schema(SCHEMAS["kg_assertions"]).parquet(table_dir).select(*tr.FEED_COLUMNS)
-
-
-def with_domain(df: DataFrame) -> DataFrame:
-    return df.withColumn("domain", relation_domain("relation"))

@@ -1,7 +1,6 @@
 import math
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from edgewise.operators import naive_bayes as nb
