@@ -5,12 +5,20 @@ Every job is a function of (spark, input folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import plan_mix, word_count
+from edgewise.llm.quality import fit_quality, quality_score
+from edgewise.llm.toxicity import fit_toxicity, toxicity
 from edgewise.session import shared_root
 
+QUALITY_KEPT = 0.7
+TOXIC_FROM = 0.3
+
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """Columns of an input table; also names the shared folder where jobs cut their lineage."""
@@ -18,6 +26,34 @@ def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)
 
 
+def held_out() -> Column:
+    """Whether a document's labels are kept from training, to measure a model on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def training_rows(spark: SparkSession, folder: str, label: str) -> tuple[pa.Array, np.ndarray]:
+    """A bounded sample of the labelled documents that are not held out."""
+    labels = read(spark, folder, "labels", "doc_id", label).where(~held_out())
+    return labelled_sample(read(spark, folder, "documents", "doc_id", "text"), labels, label)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, and whether it is good enough to keep."""
+    model = fit_quality(*training_rows(spark, folder, "quality"))
+    scored = read(spark, folder, "documents", "doc_id", "text").select(
+        "doc_id", held_out().alias("held_out"), quality_score("text", model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_KEPT).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, its verdict and the offending character spans."""
+    model = fit_toxicity(*training_rows(spark, folder, "toxic"))
+    scored = read(spark, folder, "documents", "doc_id", "text").select(
+        "doc_id", held_out().alias("held_out"), toxicity("text", model, spark).alias("toxicity"))
+    return scored.select("doc_id", "held_out", "toxicity.score",
+                         (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxicity.spans")
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))

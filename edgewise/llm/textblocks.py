@@ -18,6 +18,10 @@ BASE = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 2 << 20
 ASCII_SPACE = np.zeros(256, bool)
 ASCII_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Of each byte: 0 white space, 1 letters, digits and parts of non-ASCII characters, 2 other signs.
+KIND = np.full(256, 2, np.uint8)
+KIND[ASCII_SPACE] = 0
+KIND[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = 1
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -100,6 +104,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs(~ASCII_SPACE[data], offsets)
 
 
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the tokens of a chunk of texts, with their starts, ends and row numbers."""
+    starts, ends, rows = runs(KIND[data], offsets)
+    return span_hashes(prefix_sums(FOLDED_CODES[data]), starts, ends), starts, ends, rows
+
+
 def row_bounds(rows: np.ndarray, n_rows: int) -> np.ndarray:
     """Where each row's items start in a list sorted by row, with the end at last."""
     return np.searchsorted(rows, np.arange(n_rows + 1))
