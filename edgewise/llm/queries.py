@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import plan_mix, word_count
 from edgewise.llm.quality import fit_quality, quality_score
+from edgewise.llm.substring_dedup import remove_repeated_windows
 from edgewise.llm.toxicity import fit_toxicity, toxicity
 from edgewise.session import shared_root
 
@@ -54,6 +55,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxicity.spans")
 
 
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the 20-word windows that occur earlier in the corpus, as a digest of the kept words."""
+    cleaned = remove_repeated_windows(read(spark, folder, "documents", "doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))

@@ -134,3 +134,18 @@ def unpacked(blob: bytes, dtype: type) -> np.ndarray:
         return np.zeros(0, dtype)
     lanes = np.frombuffer(pa.decompress(blob[8:], size * width, codec="zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(lanes.reshape(width, size).T).view(dtype).ravel()
+
+
+def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n_rows: int,
+                 gap: bool) -> pa.Array:
+    """The bytes of each row's spans, one after another; with ``gap``, one space between them."""
+    last = np.ones(len(rows), bool)
+    last[:-1] = rows[1:] != rows[:-1]
+    spaced = ~last if gap else np.zeros(len(rows), bool)
+    sizes = ends - starts + spaced
+    stops = np.cumsum(sizes)
+    source = np.repeat(starts - (stops - sizes), sizes) + np.arange(stops[-1] if len(stops) else 0)
+    out = np.append(data, np.uint8(0))[source]
+    out[stops[spaced] - 1] = 0x20
+    offsets = np.append(0, stops)[row_bounds(rows, n_rows)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), n_rows, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
