@@ -14,6 +14,7 @@ from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import plan_mix, word_count
 from edgewise.llm.quality import fit_quality, quality_score
 from edgewise.llm.substring_dedup import remove_repeated_windows
+from edgewise.llm.suffix_dedup import remove_repeated_strings
 from edgewise.llm.toxicity import fit_toxicity, toxicity
 from edgewise.session import shared_root
 
@@ -61,6 +62,13 @@ def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the 400-byte strings that occur more than once, as a digest of the kept bytes."""
+    cleaned = remove_repeated_strings(read(spark, folder, "documents", "doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))
