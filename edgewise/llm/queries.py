@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import plan_mix, word_count
+from edgewise.llm.ngram_join import join_similar
 from edgewise.llm.quality import fit_quality, quality_score
 from edgewise.llm.substring_dedup import remove_repeated_windows
 from edgewise.llm.suffix_dedup import remove_repeated_strings
@@ -69,6 +70,11 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to: 85% of four-word shingles in common, links chained."""
+    return join_similar(read(spark, folder, "documents", "doc_id", "text"), n=4, percent=85)
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))
