@@ -7,11 +7,14 @@ all three filters before its sets are compared.
 
 1. Equal sets become one node. A bitmap of the n-grams that may occur in two
    documents drops every document in which too many occur nowhere else.
-2. Documents next to each other in a token's list are compared first. Their links
-   already hold large groups of near copies together.
+2. In each token's list, a document is first compared with the next one and with the
+   one whose tokens are the most widely shared. Near copies of one original may
+   differ from each other, but these links hold their group together.
 3. Every other pair that passes the filters is compared if its documents are not
    yet in one group. So a group of copies costs as many comparisons as it has
-   members, not pairs, and no link between two groups is lost.
+   members, not pairs, and no link between two groups is lost. N-grams that only
+   one document has count against a pair before it is formed, so a group of texts
+   that are alike but not similar enough yields few pairs.
 
 Defined cases: a null text or one without words has an empty set and links with
 nothing; a text with fewer than ``n`` words has one token, the whole sequence; rows
@@ -90,25 +93,37 @@ def document_sets(docs: DataFrame, doc_id: str, text: str, n: int, percent: int)
 
 
 def prefix_tokens(nodes: DataFrame, percent: int) -> DataFrame:
-    """The tokens in which a similar node must show up: (token, node, size, orders), where bit i of
-    ``orders`` says that the token is in the node's prefix under order i.
+    """The tokens in which a similar node must show up: (token, node, size, alone, orders, common).
+
+    Bit i of ``orders`` says that the token is in the node's prefix under order i; ``alone`` counts the
+    node's tokens that no other node has; ``common`` is how widely its tokens are shared on average: in a
+    group of near copies, the highest for their original.
 
     Tokens of one node only come first in every order and match nothing, so they only use up places.
     """
     one_token, one_node = Window.partitionBy("token"), Window.partitionBy("node")
     tokens = nodes.select("node", "size", F.explode("shingles").alias("token"))
     shared = tokens.withColumn("times", F.count(F.lit(1)).over(one_token)).where("times > 1")
-    places = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)) + 1 - (F.col("size") - F.count(F.lit(1)).over(one_node))
-    ranked = shared.withColumn("places", places).where("places > 0")
+    places = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)) + 1 - F.col("alone")
+    common = F.sum(F.log("times")).over(one_node) / F.col("size")
+    alone = F.col("size") - F.count(F.lit(1)).over(one_node)
+    ranked = shared.withColumn("alone", alone).withColumn("places", places).withColumn("common", common).where("places > 0")
     for i in range(ORDERS):
         order = one_node.orderBy("times", F.xxhash64(F.lit(i), "token"), "token")
         ranked = ranked.withColumn(f"place{i}", F.row_number().over(order))
     bits = sum((F.when(F.col(f"place{i}") <= F.col("places"), 1 << i).otherwise(0) for i in range(ORDERS)), F.lit(0))
-    return ranked.select("token", "node", "size", bits.alias("orders")).where("orders > 0")
+    return ranked.select("token", "node", "size", "alone", bits.alias("orders"), "common").where("orders > 0")
+
+
+def may_differ(alone: Column, size: Column, percent: int) -> Column:
+    """Whether ``alone`` tokens on one side only still allow the similarity, for sets of ``size`` tokens in all."""
+    return alone * (100 + percent) <= size * (100 - percent)
 
 
-def near_in_size(a: Column | str, b: Column | str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def comparable(a: str, b: str, percent: int) -> Column:
+    """Whether two nodes' sizes, and the tokens that each has alone, allow the similarity."""
+    return ((F.least(f"{a}size", f"{b}size") * 100 >= F.greatest(f"{a}size", f"{b}size") * percent)
+            & may_differ(F.col(f"{a}alone") + F.col(f"{b}alone"), F.col(f"{a}size") + F.col(f"{b}size"), percent))
 
 
 def similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -133,22 +148,28 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
                     .agg(F.first("n_shingles").alias("size"), F.first("shingles").alias("shingles")), "shingle-nodes")
     tokens = written(prefix_tokens(nodes, percent), "shingle-prefixes")
 
-    in_list = Window.partitionBy("token").orderBy("size", "node")
-    neighbours = (tokens.where("orders % 2 = 1")
-                  .select(F.col("node").alias("a"), "size", F.lead("node").over(in_list).alias("b"), F.lead("size").over(in_list).alias("b_size"))
-                  .where(near_in_size("size", "b_size", percent))
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    in_list = Window.partitionBy("token").orderBy(F.desc("common"), "node")
+    partners = [F.struct(*(f(c).alias(c) for c in ("node", "size", "alone"))) for f in
+                (lambda c: F.first(c).over(in_list), lambda c: F.lead(c).over(in_list))]
+    neighbours = (tokens.where("orders % 2 = 1").select("node", "size", "alone", F.array(*partners).alias("others"))
+                  .select("node", "size", "alone", F.explode("others").alias("other"))
+                  .where((F.col("node") != F.col("other.node")) & comparable("", "other.", percent))
+                  .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct().checkpoint())
     links = similar(neighbours, nodes, percent).checkpoint()
     groups = connected_components(links)
 
+    # Of two similar nodes, one at least has few enough tokens alone to allow as many on the other side.
+    columns = ["node", "size", "alone", "orders", "component", "central"]
     member = (tokens.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+              .withColumn("central", may_differ(F.col("alone"), F.col("size"), percent))
               .withColumn("lowest", F.min("component").over(Window.partitionBy("token")))
               .withColumn("highest", F.max("component").over(Window.partitionBy("token")))
-              .where("lowest != highest").select("token", "node", "size", "orders", "component"))
-    other = member.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "orders", "component")))
+              .where("lowest != highest").select("token", *columns))
+    other = member.select("token", *(F.col(c).alias(f"other_{c}") for c in columns))
     shared_orders = F.col("orders").bitwiseAND(F.col("other_orders"))
-    left_over = (member.join(other, "token")
-                 .where((F.col("component") < F.col("other_component")) & (shared_orders > 0) & near_in_size("size", "other_size", percent))
+    once = (F.col("component") < F.col("other_component")) | (~F.col("other_central") & (F.col("component") != F.col("other_component")))
+    left_over = (member.where("central").join(other, "token")
+                 .where(once & (shared_orders > 0) & comparable("", "other_", percent))
                  .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
                  .agg(F.bit_or(shared_orders).alias("orders")).where(F.col("orders") == (1 << ORDERS) - 1)
                  .join(neighbours, ["a", "b"], "left_anti"))
