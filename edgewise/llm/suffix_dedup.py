@@ -18,7 +18,7 @@ a removal may cut a multi-byte character, hence kept text is binary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +111,18 @@ def equal_prefixes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengt
     return repeated
 
 
+def stretches(table: pa.Table, length: int) -> Callable[[int], np.ndarray]:
+    """A function that gives the bytes of the i-th stretch of a bucket."""
+    texts, starts, sources = [], [], []
+    for source, (blob, windows) in enumerate(zip(table.column("pieces"), table.column("windows"), strict=True)):
+        sizes = unpacked(windows.as_py(), np.int64) + length - 1
+        texts.append(np.frombuffer(pa.decompress(blob.as_py(), int(sizes.sum()), codec="zstd"), np.uint8))
+        starts.append(np.stack([np.cumsum(sizes) - sizes, np.cumsum(sizes)], 1))
+        sources.append(np.full(len(sizes), source))
+    starts, sources = np.concatenate(starts), np.concatenate(sources)
+    return lambda i: texts[sources[i]][starts[i, 0]:starts[i, 1]]
+
+
 def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, size: int, parts: int) -> DataFrame:
     """Findings (see ``removal``): spans of bytes covered by a window that occurs more than once."""
     short = min(SHORT_RUN, length)
@@ -124,7 +136,7 @@ def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, size:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, data, offsets in text_chunks(batch, limit=8 << 20):
+            for chunk, data, offsets in text_chunks(batch, limit=4 << 20):
                 codes = BYTE_CODES[data]
                 hashes, starts, ends, row = smallest_runs(codes, offsets, length, short)
                 keep = is_repeated(bitmap.value, hashes)
@@ -142,59 +154,50 @@ def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, size:
                     pieces = joined_spans(data, starts[own], ends[own] + length - 1, np.arange(len(own)), len(own), gap=False)
                     blob = pa.compress(b"".join(pieces.to_pylist()), codec="zstd", asbytes=True)
                     marks = merged(keys[done], begin[done], (begin + ends - starts)[done] + length - 1)
-                    values = [b, blob, packed(hashes[own]), packed((ends - starts)[own]), packed(keys[own]), packed(begin[own]),
+                    values = [b, blob, packed(hashes[own]), packed(whole[own]), packed((ends - starts)[own]), packed(keys[own]), packed(begin[own]),
                               *(packed(x.astype(np.int64)) for x in marks)]
                     yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary() if i else pa.int32()) for i, v in enumerate(values)], names)
 
     def compare(table: pa.Table) -> pa.Table:
         read = lambda name, kind=np.int64: np.concatenate([unpacked(b.as_py(), kind) for b in table.column(name)])
-        hashes, windows, keys, begin = read("hashes", np.uint64), read("windows"), read("keys"), read("begin")
+        hashes, whole, windows, keys, begin = read("hashes", np.uint64), read("whole", np.uint64), read("windows"), read("keys"), read("begin")
         sizes = windows + length - 1
-        data, done = np.empty(int(sizes.sum()), np.uint8), 0
-        for blob, packed_windows in zip(table.column("pieces"), table.column("windows"), strict=True):
-            held = unpacked(packed_windows.as_py(), np.int64)
-            n = int(held.sum()) + len(held) * (length - 1)
-            data[done:done + n] = np.frombuffer(pa.decompress(blob.as_py(), n, codec="zstd"), np.uint8)
-            done += n
-        at = np.cumsum(sizes) - sizes
         found = [(read("marked_keys"), read("marked_starts"), read("marked_ends"))]
-        order = np.argsort(hashes, kind="stable")
-        group = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-        volume = np.append(0, np.cumsum(sizes[order]))
-        first = 0
-        while first < len(group):
-            last = max(first + 1, int(np.searchsorted(volume[group], volume[group[first]] + SORTED_BYTES)))
-            own = order[group[first]:group[last] if last < len(group) else len(order)]
-            first = last
-            if len(own) == 1 and windows[own[0]] == 1:
-                continue
-            stops = np.cumsum(sizes[own])
-            starts = stops - sizes[own]
-            text = data[np.repeat(at[own] - starts, sizes[own]) + np.arange(stops[-1])]
-            # Equal stretches are sorted once; a stretch that came twice is repeated as a whole.
-            whole = span_hashes(prefix_sums(BYTE_CODES[text]), starts, stops)
-            _, one, place, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-            part_sizes = sizes[own][one]
-            part_stops = np.cumsum(part_sizes)
-            part_starts = part_stops - part_sizes
-            distinct = text[np.repeat(starts[one] - part_starts, part_sizes) + np.arange(part_stops[-1])]
-            repeated = equal_prefixes(distinct, part_starts, part_starts + windows[own][one], length)
-            for i in np.flatnonzero(times > 1):
-                repeated[part_starts[i]:part_starts[i] + windows[own][one[i]]] = True
-            edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0))
-            run_starts, run_ends = edges[::2], edges[1::2]
-            # Runs of repeated windows end with their stretch, as no window starts in its last bytes.
-            holder = np.searchsorted(part_starts, run_starts, side="right") - 1
-            by_piece = np.argsort(place, kind="stable")
-            piece_at = np.searchsorted(place[by_piece], np.arange(len(one) + 1))
-            copies = times[holder]
-            run = np.repeat(np.arange(len(holder)), copies)
-            member = own[by_piece[piece_at[holder[run]] + np.arange(len(run)) - np.repeat(np.cumsum(copies) - copies, copies)]]
-            origin = begin[member] - part_starts[holder[run]]
-            found.append(merged(keys[member], run_starts[run] + origin, run_ends[run] + origin + length - 1))
+
+        # Equal stretches stand together; one that came twice is repeated as a whole.
+        order = np.lexsort((whole, hashes))
+        hashes, whole = hashes[order], whole[order]
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (hashes[1:] != hashes[:-1]) | (whole[1:] != whole[:-1])
+        first = np.flatnonzero(fresh)
+        times = np.diff(np.append(first, len(order)))
+        twice = order[np.repeat(times > 1, times)]
+        found.append(merged(keys[twice], begin[twice], begin[twice] + sizes[twice]))
+
+        # Only where different stretches share a smallest run can parts of them be equal.
+        _, kind, company = np.unique(hashes[first], return_inverse=True, return_counts=True)
+        mixed_company = np.flatnonzero(company[kind] > 1)
+        one = order[first[mixed_company]]
+        text_of = stretches(table, length)
+        volume = np.cumsum(sizes[one])
+        edge = np.flatnonzero(np.append(np.diff(kind[mixed_company]) != 0, True)) + 1
+        start = 0
+        while start < len(one):
+            wanted = (volume[start - 1] if start else 0) + SORTED_BYTES
+            stop = int(edge[min(np.searchsorted(volume[edge - 1], wanted), len(edge) - 1)])
+            own = one[start:stop]
+            text = np.concatenate([text_of(i) for i in own])
+            starts = np.cumsum(sizes[own]) - sizes[own]
+            repeated = equal_prefixes(text, starts, starts + windows[own], length)
+            turns = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0))
+            run_starts, run_ends = turns[::2], turns[1::2]
+            holder = np.searchsorted(starts, run_starts, side="right") - 1
+            origin = begin[own[holder]] - starts[holder]
+            found.append((keys[own[holder]], run_starts + origin, run_ends + origin + length - 1))
+            start = stop
         return findings(*merged(*(np.concatenate(x) for x in zip(*found, strict=True))), parts)
 
-    names = ["bucket", "pieces", "hashes", "windows", "keys", "begin", "marked_keys", "marked_starts", "marked_ends"]
+    names = ["bucket", "pieces", "hashes", "whole", "windows", "keys", "begin", "marked_keys", "marked_starts", "marked_ends"]
     schema = "bucket int, " + ", ".join(f"{name} binary" for name in names[1:])
     return texts.mapInArrow(send, schema).groupBy("bucket").applyInArrow(compare, FINDINGS)
 
