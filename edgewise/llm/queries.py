@@ -5,6 +5,9 @@ Every job is a function of (spark, input folder) and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +19,16 @@ from edgewise.llm.ngram_join import join_similar
 from edgewise.llm.quality import fit_quality, quality_score
 from edgewise.llm.substring_dedup import remove_repeated_windows
 from edgewise.llm.suffix_dedup import remove_repeated_strings
+from edgewise.llm.token_files import read_tokens, write_tokens
 from edgewise.llm.toxicity import fit_toxicity, toxicity
-from edgewise.session import shared_root
+from edgewise.llm.url_rules import ALLOW, BLOCK, judge_pages
+from edgewise.session import fresh_path, shared_root
 
 QUALITY_KEPT = 0.7
 TOXIC_FROM = 0.3
+TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = [(ALLOW, "com", "/"), (BLOCK, "example.com", "/en/"), (ALLOW, "www.example.com", "/en/"),
+             (BLOCK, "net", "/es/"), (BLOCK, "net", "/fr/")]
 
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -75,6 +83,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return join_similar(read(spark, folder, "documents", "doc_id", "text"), n=4, percent=85)
 
 
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the URL rules and the decisions on its aliases."""
+    return judge_pages(read(spark, folder, "pages", "page_id", "url", "html"), URL_RULES).select(
+        "page.page_id", "host", "path", "rule", "verdict")
+
+
+def tokenizer_definition(name: str = TOKENIZER) -> str:
+    """A tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """What a token file of all documents holds of each: its place, its length and a checksum of its ids."""
+    write_tokens(read(spark, folder, "documents", "doc_id", "text"), tokenizer_definition(), path := fresh_path(spark, "tokens"))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))
