@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.llm.decontaminate import benchmark_matches
 from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import plan_mix, word_count
 from edgewise.llm.ngram_join import join_similar
 from edgewise.llm.quality import fit_quality, quality_score
+from edgewise.llm.search import similar_documents
 from edgewise.llm.substring_dedup import remove_repeated_windows
 from edgewise.llm.suffix_dedup import remove_repeated_strings
 from edgewise.llm.token_files import read_tokens, write_tokens
@@ -100,6 +102,19 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edits and the bytes that hold it; clean documents have no row."""
+    matches = benchmark_matches("text", read(spark, folder, "benchmark", "item_id", "text"))
+    found = read(spark, folder, "documents", "doc_id", "text").select("doc_id", F.explode(matches).alias("match"))
+    return found.select("doc_id", F.col("match.item").alias("item_id"), "match.edits", "match.start", "match.end")
+
+
+def similar_document_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each document whose id is a multiple of 50, among all documents."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    return similar_documents(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))
