@@ -14,7 +14,9 @@ stand next to each other; a null id comes first; no rows give no blocks.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ SEGMENT = 256
 BLOCK_TOKENS = 1 << 20
 END_ID = 0
 CACHED_PIECES = 1 << 20
+RUN_PIECES = 1000
 BLOCK = "part int, block int, n_tokens long, doc_ids binary, missing binary, lengths binary, offsets binary, bits binary"
 
 
@@ -47,28 +50,50 @@ class CachedEncoder:
         splitter = json.loads(definition).get("pre_tokenizer") or {}
         self.splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         self.known: dict[str, list[int] | None] = {}
+        # A byte-level vocabulary writes each byte as one character.
+        self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.width[number] = len(token)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> list[int]:
+    def learn(self, fresh: set[str]) -> None:
+        """Encode new pieces: those after a space in long runs, which are then cut apart by their bytes."""
+        spaced, single = [], []
+        for piece in fresh:
+            body = piece.removeprefix(" ")
+            if not body or body[0].isspace() or body[-1].isspace():
+                self.known[piece] = None
+            else:
+                (spaced if piece[0] == " " else single).append(piece)
+        self.known.update(zip(single, self.encode(single), strict=True))
+        runs = ["".join(spaced[i:i + RUN_PIECES]) for i in range(0, len(spaced), RUN_PIECES)]
+        ids = list(chain.from_iterable(self.encode(runs)))
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(p.encode()) for p in spaced])) + 1 if spaced else []
+        start = 0
+        for piece, end in zip(spaced, ends, strict=True):
+            self.known[piece] = ids[start:end]
+            start = end
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
         if not self.splits:
-            return self.encode([text])[0]
-        first, *rest = text.split(" ")
-        pieces = [first, *map(" ".__add__, rest)]
+            return self.encode(texts)
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        known = self.known
-        if fresh := [p for p in dict.fromkeys(pieces) if p not in known]:
-            for piece, ids in zip(fresh, self.encode(fresh), strict=True):
-                body = piece.removeprefix(" ")
-                known[piece] = ids if body and not body[0].isspace() and not body[-1].isspace() else None
-        out: list[int] = []
-        try:
-            for piece in pieces:
-                out += known[piece]
-        except TypeError:
-            return self.encode([text])[0]
+        known, pieces = self.known, []
+        for text in texts:
+            first, *rest = text.split(" ")
+            pieces.append([first, *map(" ".__add__, rest)])
+        self.learn({p for own in pieces for p in own if p not in known})
+        out, whole = [], []
+        for place, own in enumerate(pieces):
+            found = [known[p] for p in own]
+            if None in found:
+                whole.append(place)
+            out.append(list(chain.from_iterable(found)) if None not in found else [])
+        for place, ids in zip(whole, self.encode([texts[i] for i in whole]), strict=True):
+            out[place] = ids
         return out
 
 
@@ -77,12 +102,13 @@ def token_ids(docs: DataFrame, definition: str, doc_id: str, text: str) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         encoder = CachedEncoder(shared.value)
         kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                ids = [np.array([*encoder.ids(t or ""), END_ID], kind) for t in part.column("text").to_pylist()]
+                ids = [np.array([*own, END_ID], kind) for own in encoder.ids([t or "" for t in part.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "n", "ids"])
