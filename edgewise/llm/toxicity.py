@@ -28,6 +28,8 @@ from edgewise.llm.textblocks import mixed, row_bounds, text_chunks, tokens
 
 SLOTS = 1 << 18
 EPOCHS = 40
+DAMPING = 25.0  # keeps features with little evidence, such as the neighbours of clean tokens, near zero
+FEATURE_VALUES = np.array([1.0, 0.25, 0.25])  # the token itself counts most, so that it is known in new company
 TAGGED = 0.5
 ODDS_LIMIT = 1e12
 
@@ -103,7 +105,7 @@ class ToxicityModel:
     constant: bool = False
 
     def emission(self, slots: np.ndarray) -> np.ndarray:
-        return np.exp(np.clip(self.weights[slots].sum(0) + self.weights[-1], -20, 20))
+        return np.exp(np.clip(FEATURE_VALUES @ self.weights[slots] + self.weights[-1], -20, 20))
 
 
 def document_features(marginal: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -147,13 +149,13 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         emission = model.emission(slots)
         forward, backward, marginal = marginals(emission, bounds, model.step)
         error = wanted - marginal
-        gradient = np.append(sum(np.bincount(s, error, SLOTS) for s in slots), error.sum()) - 0.01 * model.weights
+        gradient = np.append(sum(v * np.bincount(s, error, SLOTS) for s, v in zip(slots, FEATURE_VALUES, strict=True)), error.sum()) - 0.01 * model.weights
         before, ahead = forward[inner - 1], emission[inner] * backward[inner]
         expected = np.stack([model.step[0] * ahead, model.step[1] * before, model.step[2] * before * ahead])
         step_gradient = true_steps - (expected / (1 + expected.sum(0))).sum(1) - 0.1 * steps
         memory += gradient ** 2
         step_memory += step_gradient ** 2
-        model.weights += gradient / np.sqrt(memory + 1e-8)
+        model.weights += gradient / np.sqrt(memory + DAMPING)
         steps = np.clip(steps + 0.3 * step_gradient / np.sqrt(step_memory + 1e-8), -8, 8)
     model.step = np.exp(steps)
     features = document_features(marginals(model.emission(slots), bounds, model.step)[2], bounds)
