@@ -135,22 +135,22 @@ def model_at_round(counts: DataFrame, rows: DataFrame, vocab_size: int, r: int,
 
 
 def train_and_persist(examples: DataFrame, feats: DataFrame, vocab_size: int, rounds: int, model_name: str,
-                      path: str, log_path: str) -> dict[str, int]:
+                      path: str, log_path: str) -> None:
+    """Fit a model on all training rows, and only on them, and make it the current one under ``path``.
+
+    Validation rows feed the training log alone. Each group's confidence is set inside the training
+    rows: on those of the last round, scored by a model of the earlier rounds.
+    """
     run_id = int(time.time() * 1000)
-    best, _, counts, rows = fit_in_rounds(examples, feats, vocab_size, rounds, model_name, run_id, log_path)
-    train = examples.where(F.col("split") == "train")
-    # Groups whose validation loss never exists (no validation rows) keep all rounds.
-    groups = [r["group"] for r in train.select("group").distinct().collect()]
-    best_all = {g: best.get(g, rounds) for g in groups}
-    model = model_at_round(counts, rows, vocab_size, rounds, best_all)
-    # Calibrate each group's confidence on the validation rows before persisting.
-    held_out = examples.where(F.col("split") == "validation")
-    model = nb.with_temperature(model, nb.fit_temperature(model, held_out, feats).checkpoint(eager=True))
+    _, _, counts, rows = fit_in_rounds(examples, feats, vocab_size, rounds, model_name, run_id, log_path)
+    last_round = examples.where((F.col("split") == "train") & (F.col("chunk") == rounds - 1))
+    earlier = model_at_round(counts, rows, vocab_size, rounds - 1)
+    temperatures = nb.fit_temperature(earlier, last_round, feats).checkpoint(eager=True)
+    model = nb.with_temperature(model_at_round(counts, rows, vocab_size, rounds), temperatures)
     store = VersionedTable(examples.sparkSession, path)
     version = store.new_version_path()
     model.save(version, partition_by_group=(model_name == "specialist"))
     store.point_to(version)
-    return best_all
 
 
 def load_persisted(spark: SparkSession, path: str) -> nb.Model | None:
@@ -178,7 +178,7 @@ def coarse_features(spark: SparkSession, base: str, examples: DataFrame | None =
 
 
 def train_coarse(spark: SparkSession, base: str) -> nb.Model:
-    """Fit the coarse domain model in rounds, log the metrics, persist the best round."""
+    """Fit the coarse domain model on all training rows, log the metrics of each round, persist it."""
     ex = coarse_examples(spark, base).checkpoint(eager=True)
     feats, size = coarse_features(spark, base, ex)
     path, log_path = coarse_paths(spark, base)
@@ -243,11 +243,11 @@ def _by_pair(pairs: DataFrame, answers: DataFrame, null_safe: bool = False) -> D
 def predict_holdout_domains(spark: SparkSession, base: str) -> DataFrame:
     """Domain of every holdout pair from the persisted coarse model, and whether it is routed."""
     routed = route(spark, base).checkpoint(eager=True)
-    n = routed.where("routed = 1").count()
-    log.info("routed %d distinct holdout pairs to specialists", n)
     h = load(spark, base).holdout_pairs.select("pair_id", "head", "tail")
-    out = _by_pair(h, routed, null_safe=True)
-    return out.select("pair_id", "head", "tail", "predicted_domain", F.coalesce("routed", F.lit(0)).alias("routed"))
+    out = _by_pair(h, routed, null_safe=True).select(
+        "pair_id", "head", "tail", "predicted_domain", F.coalesce("routed", F.lit(0)).alias("routed"))
+    log.info("routed %d holdout pairs to specialists", out.where("routed = 1").count())
+    return out
 
 
 # --- relation specialists ----------------------------------------------------------

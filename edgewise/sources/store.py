@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,7 +29,9 @@ class VersionedTable:
         """The newest committed version folder, or None before the first commit."""
         try:
             rows = self.spark.read.text(self.pointers).collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if not rows:
             return None
