@@ -16,6 +16,8 @@ reported; a very long text is searched whole; no items give no matches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,7 @@ EDIT_SHARE = 0.05
 MIN_ITEM = 40
 BLOCK_BYTES = 4 << 20
 FILTER_CELLS = 1 << 22
+ALIGNED_CELLS = 1 << 17
 EDIT = 1 << 32
 MATCHES = "array<struct<item: long, edits: int, start: int, end: int>>"
 
@@ -77,43 +80,56 @@ class ItemBlock:
         item, band = item[keep], band[keep]
         return item, band * (self.edits[item] + 1)
 
-    def align(self, text: np.ndarray, item: int, diagonal: int, low: int, high: int) -> tuple[int, int, int] | None:
-        """Fewest edits that turn a stretch of text[low:high] near the band into the item, and that stretch."""
-        edits, size = int(self.edits[item]), int(self.size[item])
-        wanted = self.data[self.offsets[item]:self.offsets[item + 1]]
+    def align(self, text: np.ndarray, offsets: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple]:
+        """Where candidates hold: row, item, fewest edits, and the stretch of text that they turn into the item.
+
+        A true occurrence covers the middle of its region, so only the row there is searched.
+        Candidates advance together, the longest items first, so that those still running lead.
+        """
+        order = np.argsort(-self.size[item], kind="stable")
+        item, diagonal = item[order], diagonal[order]
+        middle = np.clip(diagonal + self.size[item] // 2, 0, len(text) - 1)
+        row = np.searchsorted(offsets, middle, side="right") - 1
+        done = 0
+        while done < len(item):
+            run = slice(done, done + max(1, ALIGNED_CELLS // int(4 * self.edits[item[done]] + 3)))
+            edits, first, last = self._fewest_edits(text, item[run], diagonal[run], offsets[row[run]], offsets[row[run] + 1])
+            held = edits <= self.edits[item[run]]
+            yield from zip(*(x[held].tolist() for x in (row[run], item[run], edits, first, last)), strict=True)
+            done = run.stop
+
+    def _fewest_edits(self, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, low: np.ndarray,
+                      high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Banded alignment of items, sorted by falling size, with text[low:high]: edits, start and end."""
+        edits, size = self.edits[item], self.size[item]
+        column = np.arange(4 * int(edits[0]) + 3, dtype=np.int64)
         first = diagonal - edits
-        column = np.arange(2 * (edits + 1) + 2 * edits + 1, dtype=np.int64)
-        begin = first + column
+        begin, low, high = first[:, None] + column, low[:, None], high[:, None]
+        beyond = column >= 4 * edits[:, None] + 3
         # A cell holds edits * EDIT + the column where its stretch began; outside the text no stretch exists.
-        outside = np.int64(edits + 2) * EDIT * 4
-        cost = np.where((begin >= low) & (begin <= high), column, outside)
-        for i in range(size):
-            place = begin + i
-            fits = (place >= low) & (place < high)
-            same = np.zeros(len(column), bool)
-            same[fits] = text[place[fits]] == wanted[i]
-            across = np.where(fits, cost + np.where(same, 0, EDIT), outside)
-            dropped = np.append(cost[1:], outside) + EDIT
-            cost = np.minimum(across, dropped)
-            cost = np.minimum.accumulate(cost - column * EDIT) + column * EDIT
-            cost[(place + 1 < low) | (place + 1 > high)] = outside
-        best = int(np.argmin(cost))
-        if cost[best] // EDIT > edits:
-            return None
-        return int(cost[best] // EDIT), int(first + cost[best] % EDIT), int(first + best + size)
+        outside = np.int64(edits[0] + 2) * EDIT * 4
+        cost = np.where((begin >= low) & (begin <= high) & ~beyond, column, outside)
+        running = len(item) - np.searchsorted(size[::-1], np.arange(1, size[0] + 1))
+        for i, n in enumerate(running):
+            place, old = begin[:n] + i, cost[:n]
+            fits = (place >= low[:n]) & (place < high[:n])
+            same = text[np.clip(place, 0, len(text) - 1)] == self.data[self.offsets[item[:n]] + i, None]
+            new = np.where(fits, old + np.where(same, 0, EDIT), outside)
+            new[:, :-1] = np.minimum(new[:, :-1], old[:, 1:] + EDIT)
+            new = np.minimum.accumulate(new - column * EDIT, axis=1) + column * EDIT
+            new[(place + 1 < low[:n]) | (place + 1 > high[:n]) | beyond[:n]] = outside
+            cost[:n] = new
+        best = np.argmin(cost, axis=1)
+        least = cost[np.arange(len(item)), best]
+        return least // EDIT, first + least % EDIT, first + best + size
 
     def matches(self, texts: pa.Array) -> pa.Array:
         counts, found = [], []
         for _, data, offsets in text_chunks(pa.record_batch([texts], ["text"])):
             text, best = PLAIN[data], {}
-            for item, diagonal in zip(*self.candidates(text), strict=True):
-                middle = min(max(diagonal + int(self.size[item]) // 2, 0), len(text) - 1)
-                home = int(np.searchsorted(offsets, middle, side="right")) - 1
-                for row in range(max(0, home - 1), min(home + 2, len(offsets) - 1)):
-                    hit = self.align(text, int(item), int(diagonal), int(offsets[row]), int(offsets[row + 1]))
-                    if hit:
-                        place = (row, hit[2] // max(1, int(self.size[item])), int(item))
-                        best[place] = min(best.get(place, hit), hit)
+            for row, item, *hit in self.align(text, offsets, *self.candidates(text)):
+                place = (row, hit[2] // int(self.size[item]), item)
+                best[place] = min(best.get(place, hit), hit)
             rows = sorted((row, int(self.ids[item]), edits, start - int(offsets[row]), end - int(offsets[row]))
                           for (row, _, item), (edits, start, end) in best.items())
             counts.append(np.bincount([r[0] for r in rows], minlength=len(offsets) - 1))
