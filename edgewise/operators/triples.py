@@ -1,8 +1,8 @@
 """The triple feed: collapse re-delivered records, validate, cleanse.
 
-A feed record is identified by ``edge_id``; re-delivered copies are identical,
-so one row per ``edge_id`` is kept with a hash aggregate (map-side combine,
-uniform key, no skew). Validation is a semi-join against the declared relation
+A feed record is identified by ``edge_id``; re-delivered copies are identical
+in every column, so distinct rows are distinct records. That is a hash aggregate
+(map-side combine, uniform key, no skew), and filters reach the scan through it. Validation is a semi-join against the declared relation
 dictionary, a small fixed table that the planner broadcasts by its size.
 """
 
@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from edgewise.functions.text import relation_domain, trim_white
 
 FEED_COLUMNS = ["edge_id", "head", "relation", "tail", "source", "asserted_at", "received_at"]
+TRIPLE_COLUMNS = FEED_COLUMNS[:4]
 
 
-def feed_records(assertions: DataFrame) -> DataFrame:
-    """One row per edge_id (re-delivered copies are identical)."""
-    return assertions.dropDuplicates(["edge_id"])
+def feed_records(assertions: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
+    """One row per edge_id with the given columns, which must include ``edge_id``.
+
+    Name only the columns in use: the scan reads, and the shuffle carries, all of them.
+    """
+    return assertions.select(*columns).distinct()
 
 
 def with_reason(records: DataFrame, relation_dict: DataFrame) -> DataFrame:
@@ -46,9 +50,9 @@ def valid_records(records: DataFrame, relation_dict: DataFrame) -> DataFrame:
             .join(relation_dict.select("relation"), "relation", "left_semi"))
 
 
-def valid_triples(assertions: DataFrame, relation_dict: DataFrame) -> DataFrame:
+def valid_triples(assertions: DataFrame, relation_dict: DataFrame, columns: list[str] = TRIPLE_COLUMNS) -> DataFrame:
     """One row per valid edge_id with its domain (text between the first two slashes)."""
-    return (valid_records(feed_records(assertions), relation_dict)
+    return (valid_records(feed_records(assertions, columns), relation_dict)
             .withColumn("domain", relation_domain("relation")))
 
 

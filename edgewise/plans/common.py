@@ -15,10 +15,10 @@ def load(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def valid(spark: SparkSession, base: str) -> DataFrame:
+def valid(spark: SparkSession, base: str, columns: list[str] = tr.TRIPLE_COLUMNS) -> DataFrame:
     """Valid triples of the feed: one row per edge_id, with domain."""
     t = load(spark, base)
-    return tr.valid_triples(t.kg_assertions, t.relation_dict)
+    return tr.valid_triples(t.kg_assertions, t.relation_dict, columns)
 
 
 def scalar(df: DataFrame):

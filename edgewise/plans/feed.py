@@ -84,7 +84,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def feed_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC assertion day and source: records, records over a day late, largest delay."""
-    rec = tr.feed_records(load(spark, base).kg_assertions)
+    rec = tr.feed_records(load(spark, base).kg_assertions, ["edge_id", "source", "asserted_at", "received_at"])
     delay = F.unix_micros("received_at") - F.unix_micros("asserted_at")
     day = F.date_from_unix_date(F.floor(F.unix_micros("asserted_at") / F.lit(_MICROS_PER_DAY)).cast("int"))
     return (rec.select(day.alias("asserted_date"), "source", delay.alias("_delay"))
@@ -162,7 +162,7 @@ COLUMN_FILL_COUNTS_SQL = "\nUNION ALL\n".join(
 
 def relation_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """Records per non-null relation (unvalidated), most frequent first."""
-    rec = tr.feed_records(load(spark, base).kg_assertions)
+    rec = tr.feed_records(load(spark, base).kg_assertions, ["edge_id", "relation"])
     counts = rec.where(F.col("relation").isNotNull()).groupBy("relation").agg(F.count("*").alias("n"))
     return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("relation"))).cast("int"))
 
@@ -174,7 +174,7 @@ FROM feed WHERE relation IS NOT NULL GROUP BY relation"""
 
 def domain_relation_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per domain (element 1 of the path, null group kept): triples, relations, distinct relations."""
-    rec = tr.feed_records(load(spark, base).kg_assertions)
+    rec = tr.feed_records(load(spark, base).kg_assertions, ["edge_id", "relation"])
     return (rec.withColumn("domain", path_element("relation")).groupBy("domain")
             .agg(F.count("*").alias("n_triples"), F.count("relation").alias("n_relations"),
                  F.count_distinct("relation").alias("n_distinct_relations")))
@@ -190,7 +190,7 @@ def relations_by_domain(spark: SparkSession, base: str) -> DataFrame:
     """Sorted distinct feed relations of each declared domain; empty when none."""
     t = load(spark, base)
     listed = t.relation_dict.select(path_element("relation").alias("domain")).where(F.col("domain").isNotNull()).distinct()
-    rec = tr.feed_records(t.kg_assertions).where(F.col("relation").isNotNull())
+    rec = tr.feed_records(t.kg_assertions, ["edge_id", "relation"]).where(F.col("relation").isNotNull())
     pairs = rec.select(path_element("relation").alias("domain"), "relation").distinct()
     grouped = pairs.groupBy("domain").agg(F.sort_array(F.collect_list("relation")).alias("relations"))
     return (listed.join(grouped, "domain", "left")
@@ -311,7 +311,7 @@ def split_triples(records: DataFrame) -> DataFrame:
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Every record's split from the seeded hash of its pair."""
-    rec = tr.feed_records(load(spark, base).kg_assertions)
+    rec = tr.feed_records(load(spark, base).kg_assertions, ["edge_id", "head", "tail"])
     return split_triples(rec).select("edge_id", "head", "tail", "split")
 
 
@@ -371,7 +371,7 @@ FROM k WHERE keyword IS NOT NULL AND length(keyword) > 0 GROUP BY keyword HAVING
 
 def entity_graph_edges(spark: SparkSession, base: str) -> DataFrame:
     """Distinct valid triples as (src, relation, dst) with record count and first assertion."""
-    e = tr.edge_table(valid(spark, base))
+    e = tr.edge_table(valid(spark, base, [*tr.TRIPLE_COLUMNS, "asserted_at"]))
     return e.select(F.col("head").alias("src"), "relation", F.col("tail").alias("dst"), "n_records", "first_asserted_at")
 
 

@@ -96,7 +96,7 @@ def tsv_round_trip(spark: SparkSession, base: str) -> DataFrame:
 # --- examples --------------------------------------------------------------------
 
 def _triples(spark: SparkSession, base: str) -> DataFrame:
-    return tr.feed_records(load(spark, base).kg_assertions)
+    return tr.feed_records(load(spark, base).kg_assertions, tr.TRIPLE_COLUMNS)
 
 
 def short_examples(spark: SparkSession, base: str) -> DataFrame:

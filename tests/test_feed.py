@@ -1,6 +1,6 @@
 import pytest
 
-from edgewise.plans import feed
+from edgewise.plans import feed, graph
 from oracle import assert_matches_sql
 
 EXACT = [
@@ -55,3 +55,8 @@ def test_split_ignores_partitioning(spark, sf001):
     from pyspark.sql import functions as F
     spans = a.groupBy("head", "tail").agg(F.count_distinct("split").alias("n")).where("n > 1")
     assert spans.count() == 0
+
+
+def test_feed_copies_go_by_hash_aggregate(spark, odd):
+    for job in (feed.domain_index, graph.entity_degrees):
+        assert "SortAggregate" not in job(spark, odd)._jdf.queryExecution().toString()
