@@ -171,10 +171,9 @@ def _stopped(rows: list, patience: int) -> bool:
 # --- persistence round trip ----------------------------------------------------------
 
 def model_reload_check(spark: SparkSession, base: str) -> DataFrame:
-    """Score holdout pairs with the coarse model, save it, reload it in a new session, score again."""
-    ex = cs.coarse_examples(spark, base).where(F.col("split") == "train")
-    feats, size = cs.coarse_features(spark, base)
-    model = nb.build(nb.feature_counts(ex, feats), nb.class_rows(ex), size)
+    """Score holdout pairs with the stored domain model, save it again, reload it in a new session, score again."""
+    model = cs.coarse_model(spark, base)
+    feats, _ = cs.coarse_features(spark, base)
     pairs = load(spark, base).holdout_pairs.select(F.col("pair_id").alias("qid"), "head", "tail").withColumn(
         "group", F.lit("*"))
     before = nb.score(model, pairs, feats).select("qid", "predicted", "probs").checkpoint(eager=True)
