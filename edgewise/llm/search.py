@@ -1,19 +1,18 @@
-"""Exact top-k search by BM25 over document shards with block-max pruning.
-
-Each shard holds an inverted index of its documents: the postings of a term, and the
-highest weight of the term in every block of ``BLOCK_DOCS`` documents. For a query, the
-terms' block maxima add up to a bound for each block. Blocks are scored from the
-highest bound down, until no bound reaches the score of the k-th document found, so
-what is skipped cannot be in the result. All shards use the document counts, term
-frequencies and mean length of the whole corpus, so their results merge exactly.
-
-Words lie between white space, with A-Z folded. Queries are documents: a query
-consists of the ``QUERY_TERMS`` words that tell its text apart best (highest
-frequency times inverse document frequency) among those that other documents have.
-
-Defined cases: a null or empty text finds nothing and is never found; ties go to the
-smaller id; rows that repeat an id are separate results; a query document does not
-find its own id; no documents or no queries give no rows.
+"""Exact top-k search by BM25 over document shards.
+
+Each shard holds an inverted index of its documents and scores all of them for every
+query. Queries are whole documents, whose many words reach most of a shard, so no part of
+it could be passed over. Words that at least one in ``COMMON`` documents of the shard has
+are held as a dense matrix, and one product adds them up for a run of queries; the
+postings of the other words are summed a query at a time. All shards use the document
+counts, term frequencies and mean length of the whole corpus, so their results merge exactly.
+
+Words lie between white space, with A-Z folded. A query consists of every distinct word of
+its text that another document has.
+
+Defined cases: a null or empty text finds nothing and is never found; scores have nine
+decimals, and ties go to the smaller id; rows that repeat an id are separate results; a
+query document does not find its own id; no documents or no queries give no rows.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ from pyspark.sql import functions as F
 from edgewise.llm.repeats import cells_for, is_repeated, repeated_cells, text_bytes
 from edgewise.llm.textblocks import FOLDED_CODES, prefix_sums, row_bounds, span_hashes, text_chunks, words
 
-QUERY_TERMS = 16
-BLOCK_DOCS = 64
+COMMON = 16
+SCORED_CELLS = 1 << 19
 SHARD_BYTES = 24 << 20
 K1, B = 1.2, 0.75
 
@@ -45,7 +44,7 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Shard:
-    """The inverted index of some documents, with term weights (all of BM25 but the idf) and block maxima."""
+    """The inverted index of some documents, with term weights (all of BM25 but the idf)."""
 
     def __init__(self, texts: pa.Table, mean_length: float):
         parts, base = [], 0
@@ -58,43 +57,48 @@ class Shard:
         terms, rows, weights = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(terms, kind="stable")
         self.rows, self.weights = rows[order], weights[order]
-        self.terms, first = np.unique(terms[order], return_index=True)
-        self.first = np.append(first, len(order))
-        self.n_blocks = base // BLOCK_DOCS + 1
-
-    def top(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of all documents that can be among the best ``k``, ties included."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        lists = [(self.rows[a:b], self.weights[a:b] * w) for a, b, w in zip(self.first[at[known]], self.first[at[known] + 1], idf[known], strict=True)]
-        if not lists:
-            return np.zeros(0, np.int64), np.zeros(0)
-        bound = np.zeros(self.n_blocks)
-        for rows, scores in lists:
-            block = rows // BLOCK_DOCS
-            edge = np.flatnonzero(np.diff(block, prepend=-1))
-            bound[block[edge]] += np.maximum.reduceat(scores, edge)
-        rows, scores = (np.concatenate(x) for x in zip(*lists, strict=True))
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        best_rows, best, done, step = np.zeros(0, np.int64), np.zeros(0), 0, max(1, k // 8)
-        while done < len(order):
-            least = np.partition(best, -k)[-k] if len(best) >= k else 0.0
-            if bound[order[done]] < least * (1 - 1e-9):
-                break
-            chosen = np.zeros(self.n_blocks, bool)
-            chosen[order[done:done + step]] = True
-            own = chosen[rows // BLOCK_DOCS]
-            found, place = np.unique(rows[own], return_inverse=True)
-            best_rows, best = np.append(best_rows, found), np.append(best, np.bincount(place, scores[own], len(found)))
-            done, step = done + step, step * 2
-        least = np.partition(best, -k)[-k] if len(best) > k else 0.0
-        keep = best >= least * (1 - 1e-9)
-        return best_rows[keep], best[keep]
+        self.terms, self.first, self.times = np.unique(terms[order], return_index=True, return_counts=True)
+        ids = texts.column("doc_id").combine_chunks()
+        self.n_docs, self.ids, self.no_id = base, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+        common = self.times * COMMON >= base
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.dense = np.zeros((common.sum(), base))
+        place = np.repeat(self.place, self.times)
+        own = place >= 0
+        self.dense[place[own], self.rows[own]] = self.weights[own]
+
+    def search(self, queries: np.ndarray, bounds: np.ndarray, terms: np.ndarray, idf: np.ndarray, k: int) -> Iterator[tuple]:
+        """Query, rows and scores of the best ``k`` documents of each query; its terms lie between its ``bounds``."""
+        step = max(1, SCORED_CELLS // max(1, *self.dense.shape, self.n_docs))
+        for start in range(0, len(queries) if len(self.terms) else 0, step):
+            edges = bounds[start:start + step + 1]
+            wanted, weight = terms[edges[0]:edges[-1]], idf[edges[0]:edges[-1]]
+            at = np.minimum(np.searchsorted(self.terms, wanted), len(self.terms) - 1)
+            known = self.terms[at] == wanted
+            at, weight, query = at[known], weight[known], np.repeat(np.arange(len(edges) - 1), np.diff(edges))[known]
+            common = self.place[at] >= 0
+            asked = np.zeros((len(edges) - 1, len(self.dense)))
+            asked[query[common], self.place[at[common]]] = weight[common]
+            scores = asked @ self.dense
+            at, weight, cuts = at[~common], weight[~common], row_bounds(query[~common], len(edges) - 1)
+            for i, total in enumerate(scores):
+                own = at[cuts[i]:cuts[i + 1]]
+                times = self.times[own]
+                entry = np.repeat(self.first[own] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+                total += np.bincount(self.rows[entry], self.weights[entry] * np.repeat(weight[cuts[i]:cuts[i + 1]], times), self.n_docs)
+                total[(self.ids == queries[start + i]) & ~self.no_id] = 0
+                yield queries[start + i], *self._best(total, k)
+
+    def _best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        rows = np.flatnonzero((scores > 0) & (scores >= least - 1e-8))
+        rounded = np.round(scores[rows], 9)
+        order = np.lexsort((self.ids[rows], self.no_id[rows], -rounded))[:k]
+        return rows[order], rounded[order]
 
 
 def document_queries(docs: DataFrame, queries: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """One row per query: query, terms and their idf over all ``docs``."""
+    """One row per query: query, its terms and the number of ``docs`` that have each."""
     texts = docs.select(F.col(text).alias("text"))
 
     def features(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -112,18 +116,15 @@ def document_queries(docs: DataFrame, queries: DataFrame, doc_id: str, text: str
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data, offsets in text_chunks(batch):
-                terms, rows, times, _ = term_counts(data, offsets)
+                terms, rows, _, _ = term_counts(data, offsets)
                 keep = is_repeated(bitmap.value, terms)
-                yield pa.RecordBatch.from_arrays([chunk.column("query").take(pa.array(rows[keep])), pa.array(terms[keep].astype(np.int64)),
-                                                  pa.array(times[keep])], ["query", "term", "tf"])
+                yield pa.RecordBatch.from_arrays([chunk.column("query").take(pa.array(rows[keep])), pa.array(terms[keep].astype(np.int64))],
+                                                 ["query", "term"])
 
     shared = texts.mapInArrow(frequencies, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).where("df > 1")
     asked = (queries.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("query"), F.col(text).alias("text"))
-             .mapInArrow(contents, "query long, term long, tf long").groupBy("query", "term").agg(F.sum("tf").alias("tf")))
-    idf = F.log1p((F.lit(docs.count()) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    best = Window.partitionBy("query").orderBy(F.desc(F.col("tf") * F.col("idf")), "term")
-    return (asked.join(shared, "term").withColumn("idf", idf).withColumn("place", F.row_number().over(best))
-            .where(F.col("place") <= QUERY_TERMS).groupBy("query").agg(F.collect_list("term").alias("terms"), F.collect_list("idf").alias("idf")))
+             .mapInArrow(contents, "query long, term long").distinct())
+    return asked.join(shared, "term").groupBy("query").agg(F.collect_list("term").alias("terms"), F.collect_list("df").alias("df"))
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,13 +134,16 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
     asked = document_queries(docs, queries, doc_id, text, size).checkpoint()
     length = docs.agg(F.avg(F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))).first()[0] or 1.0
 
+    n_docs = docs.count()
+
     def search(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if texts.num_rows:
-            shard = Shard(texts, length)
-            for query, terms, idf in zip(*(wanted.column(c).to_pylist() for c in ("query", "terms", "idf")), strict=True):
-                rows, scores = shard.top(np.array(terms, np.int64).astype(np.uint64), np.array(idf), k + 1)
-                out.append((np.full(len(rows), query), rows, scores))
+        if texts.num_rows and wanted.num_rows:
+            terms, df = (wanted.column(c).combine_chunks() for c in ("terms", "df"))
+            bounds, df = np.append(0, np.cumsum(terms.value_lengths().to_numpy())), df.flatten().to_numpy()
+            found = Shard(texts, length).search(wanted.column("query").to_numpy(), bounds, terms.flatten().to_numpy().astype(np.uint64),
+                                                np.log1p((n_docs - df + 0.5) / (df + 0.5)), k)
+            out += [(np.full(len(rows), query), rows, scores) for query, rows, scores in found]
         query, rows, scores = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"query_id": pa.array(query), "doc_id": texts.column("doc_id").combine_chunks().take(pa.array(rows.astype(np.int64))),
                          "score": pa.array(scores)})
@@ -148,6 +152,6 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
                         F.pmod(F.xxhash64(doc_id, F.octet_length(text)), F.lit(shards)).cast("int").alias("shard"))
     everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = texts.groupBy("shard").cogroup(everywhere.groupBy("shard")).applyInArrow(search, "query_id long, doc_id long, score double")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 9)), F.asc_nulls_last("doc_id"))
-    return (found.where(~F.col("doc_id").eqNullSafe(F.col("query_id"))).withColumn("rank", F.row_number().over(ranked))
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    return (found.withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score"))

@@ -161,10 +161,14 @@ def test_search_matches_brute_force(docs, rows):
     words = [Counter((r[1] or "").encode().lower().split()) for r in rows]
     df, mean = Counter(w for c in words for w in c), sum(c.total() for c in words) / len(words)
     idf = {w: np.log1p((len(rows) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
-    got = similar_documents(docs, docs.where("doc_id = 47"), k=5).orderBy("rank").collect()
-    scores = sorted((sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in words[47] if w in c)
-                     for r, c in zip(rows, words, strict=True) if r[0] != 47), reverse=True)
-    assert np.allclose([r.score for r in got], [s for s in scores if s > 0][:5])
+    long = [i for i, c in enumerate(words[:40]) if len(c) > 40]
+    found = similar_documents(docs, docs.where(F.col("doc_id").isin(3, 47, *long)), k=5).orderBy("query_id", "rank").collect()
+    assert len(long) > 5
+    for query in {3, 47, *long}:
+        got = [r for r in found if r.query_id == query]
+        scores = sorted((sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in words[query] if w in c)
+                         for r, c in zip(rows, words, strict=True) if r[0] != query), reverse=True)
+        assert len(got) == (0 if query == 47 else 5) and np.allclose([r.score for r in got], [s for s in scores if s > 0][:5])
 
 
 def test_classifiers_learn_and_take_odd_texts(spark):
