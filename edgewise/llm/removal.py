@@ -1,7 +1,7 @@
 """Cut spans out of documents, given as packed rows that any number of tasks found.
 
-Documents are dealt into parts by ``doc_key`` (their id; the largest integer for
-a null id). A finding is a row (part, keys, starts, ends) of packed arrays, one
+Documents are dealt into parts by ``row_key``, a hash of id and text, so that a span is
+cut only from the text it was found in, also where ids are null or repeated. A finding is a row (part, keys, starts, ends) of packed arrays, one
 entry for each span. Both sides of a part meet in one task; a part holds about
 ``PART_BYTES`` of text, whatever the size of the corpus.
 """
@@ -31,9 +31,15 @@ def parts_for(text_bytes: int) -> int:
 
 
 def doc_key(doc_id: str) -> Column:
+    """The id as a document's place in the order of the corpus; a null id comes last."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_KEY))
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart that differ in id or text."""
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text))
+
+
 def findings(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: int) -> pa.Table:
     """Spans as packed rows, one for each part that they touch."""
     part = keys % parts
@@ -63,26 +69,32 @@ def merged(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 
 def cut(docs: DataFrame, found: DataFrame, parts: int, doc_id: str, text: str,
-        keep: Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, pa.Array]], schema: str) -> DataFrame:
+        keep: Callable[[np.ndarray, np.ndarray, tuple, np.ndarray], dict[str, pa.Array]], schema: str) -> DataFrame:
     """Apply findings to the texts.
 
     ``keep`` gets the bytes and row offsets of a run of texts with the merged spans of
-    each row (row number, start, end), and gives the columns that follow the id.
+    each row (row number, start, end), and whether each row is a further copy of a row
+    without an id; it gives the columns that follow the id.
     """
     def apply(texts: pa.Table, spans: pa.Table) -> pa.Table:
         columns = [np.concatenate([np.zeros(0, kind), *(unpacked(b.as_py(), kind) for b in spans.column(name))])
                    for name, kind in (("keys", np.int64), ("starts", np.uint32), ("ends", np.uint32))]
         keys, starts, ends = merged(*columns)
-        out = []
+        nameless = np.flatnonzero(texts.column("doc_id").is_null().to_numpy())
+        copy = np.zeros(texts.num_rows, bool)
+        copy[nameless] = True
+        copy[nameless[np.unique(texts.column("key").to_numpy()[nameless], return_index=True)[1]]] = False
+        out, done = [], 0
         for batch in texts.combine_chunks().to_batches():
             for chunk, data, offsets in text_chunks(batch):
                 own = chunk.column("key").to_numpy()
                 first, last = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                 rows = np.repeat(np.arange(len(own)), last - first)
                 at = np.arange(len(rows)) - np.repeat(np.cumsum(last - first) - (last - first), last - first) + first[rows]
-                out.append(pa.table({"doc_id": chunk.column("doc_id"), **keep(data, offsets, (rows, starts[at], ends[at]))}))
+                out.append(pa.table({"doc_id": chunk.column("doc_id"), **keep(data, offsets, (rows, starts[at], ends[at]), copy[done:done + len(own)])}))
+                done += len(own)
         return pa.concat_tables(out)
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), doc_key(doc_id).alias("key"), F.col(text).alias("text"),
-                        F.pmod(doc_key(doc_id), F.lit(parts)).cast("int").alias("part"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_key(doc_id, text).alias("key"), F.col(text).alias("text"),
+                        F.pmod(row_key(doc_id, text), F.lit(parts)).cast("int").alias("part"))
     return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(apply, f"doc_id long, {schema}")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.removal import FINDINGS, cut, doc_key, findings, merged, parts_for
+from edgewise.llm.removal import FINDINGS, cut, findings, merged, parts_for, row_key
 from edgewise.llm.repeats import cells_for, is_repeated, repeated_cells, text_bytes
 from edgewise.llm.textblocks import BYTE_CODES, joined_spans, mixed, packed, prefix_sums, span_hashes, text_chunks, unpacked
 
@@ -126,7 +126,7 @@ def stretches(table: pa.Table, length: int) -> Callable[[int], np.ndarray]:
 def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, size: int, parts: int) -> DataFrame:
     """Findings (see ``removal``): spans of bytes covered by a window that occurs more than once."""
     short = min(SHORT_RUN, length)
-    texts = docs.select(doc_key(doc_id).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
 
     def features(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, offsets in text_chunks(batch):
@@ -210,7 +210,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     size = text_bytes(docs, text)
     parts = parts_for(size)
 
-    def keep(data: np.ndarray, offsets: np.ndarray, spans: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[str, pa.Array]:
+    def keep(data: np.ndarray, offsets: np.ndarray, spans: tuple[np.ndarray, np.ndarray, np.ndarray], _: np.ndarray) -> dict[str, pa.Array]:
         n = len(offsets) - 1
         row, first, last = spans
         size = np.diff(offsets)

@@ -80,6 +80,18 @@ def test_byte_strings_match_brute_force(docs, rows, none):
     assert remove_repeated_strings(none).count() == 0
 
 
+def test_spans_are_cut_only_from_their_own_text(spark):
+    """Made-up rows without an id, or with one id for two texts."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(12)) for name in "abcd")
+    made = [(None, a), (None, b), (None, a), (7, f"{c} {c}"), (7, d), (7, d), (8, "short"), (None, "short"), (None, "short"), (None, None)]
+    frame = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    kept = lambda rows: sorted((key(r.doc_id), r.kept.encode() if isinstance(r.kept, str) else bytes(r.kept)) for r in rows)
+    wanted = [(7, c), (7, d), (7, d), (8, "short"), (key(None), ""), (key(None), ""), (key(None), a), (key(None), b), (key(None), "short"), (key(None), "short")]
+    assert kept(remove_repeated_windows(frame, length=6).collect()) == sorted((i, t.encode()) for i, t in wanted)
+    wanted = [(7, " "), (7, ""), (7, ""), (8, "short"), *[(key(None), "")] * 3, (key(None), b), (key(None), "short"), (key(None), "short")]
+    assert kept(remove_repeated_strings(frame, length=25).collect()) == sorted((i, t.encode()) for i, t in wanted)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 30])
 def test_suffix_order(letters):
     rng = np.random.default_rng(letters)
