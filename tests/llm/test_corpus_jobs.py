@@ -146,6 +146,20 @@ def test_url_decisions_reach_aliases(spark):
     assert got[7][:2] == ("www.good.example", "example/en/") and got[5][:2] == ("", None)
 
 
+@pytest.mark.parametrize("url, html", [
+    ("http://a.example/1", '<LINK title="a > b" href="https://bad.example/en/1" rel="canonical">'),
+    ("http://a.example/1", "<link rel='next' href='/2'><link href=//bad.example/en/1 rel=canonical>"),
+    ("http://a.example/1", '<meta content="0; url=https://bad.example/en/1" http-equiv="refresh">'),
+    ("http://bad.example/de/1", '<link href="/en/1" rel="canonical"/>'),
+    ("http://bad.example/de/1?x=/y", '<link data-href="/de/2" href="../en/./1" rel="alternate canonical">'),
+    ("http://bad.example", "<meta http-equiv=refresh content=\"5;URL='en/1'\">")])
+def test_links_to_a_blocked_page_are_read(spark, url, html):
+    pages = spark.createDataFrame([(1, "https://bad.example/en/1", ""), (2, url, html), (3, "http://b.example/", '<link href="/en/1" rel="canonical">')],
+                                  "page_id long, url string, html string")
+    got = {r.page.page_id: r.verdict for r in judge_pages(pages, [(BLOCK, "bad.example", "/en/")]).collect()}
+    assert got == {1: BLOCK, 2: BLOCK, 3: ALLOW}
+
+
 def test_codes_round_trip():
     rng = np.random.default_rng(3)
     n = np.array([1, 700, 256, 3])
