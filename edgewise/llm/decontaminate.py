@@ -6,8 +6,8 @@ than k apart. Shared q-grams are counted in bands of diagonals that overlap by h
 so one band holds them all; regions that reach the bound are aligned within their band.
 
 Text is compared as UTF-8 bytes with A-Z folded and every white space as a space;
-edits count bytes. Items under ``MIN_ITEM`` bytes are left out, as such short
-strings occur in ordinary text. The items are held in blocks of bounded size, one
+edits count bytes. Items under ``EDITED`` bytes, whose share allows no edit, are found as
+they are written where they begin and end at the edge of a word. The items are held in blocks of bounded size, one
 pass over a text for each block.
 
 Defined cases: a null or empty text or item matches nothing; equal items are each
@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.textblocks import ASCII_SPACE, FOLDED_CODES, prefix_sums, raw_text, span_hashes, text_chunks
+from edgewise.llm.textblocks import ASCII_SPACE, FOLDED_CODES, KIND, prefix_sums, raw_text, span_hashes, text_chunks
 
 GRAM = 10
 EDIT_SHARE = 0.05
-MIN_ITEM = 40
+EDITED = 20
 BLOCK_BYTES = 4 << 20
 FILTER_CELLS = 1 << 22
 ALIGNED_CELLS = 1 << 17
@@ -50,9 +50,14 @@ class ItemBlock:
         self.bound = np.maximum(1, self.size + 1 - GRAM * (self.edits + 1))
         at = np.arange(max(0, len(data) - GRAM + 1))
         item = np.searchsorted(offsets, at, side="right") - 1
-        inside = at + GRAM <= offsets[item + 1]
+        inside = (at + GRAM <= offsets[item + 1]) & (self.size[item] >= EDITED)
         at, item = at[inside], item[inside]
-        hashes = span_hashes(prefix_sums(FOLDED_CODES[self.data]), at, at + GRAM)
+        sums = prefix_sums(FOLDED_CODES[self.data])
+        short = np.flatnonzero((self.size > 0) & (self.size < EDITED))
+        whole = span_hashes(sums, offsets[short], offsets[short + 1])
+        order = np.argsort(whole, kind="stable")
+        self.short, self.whole = short[order], whole[order]
+        hashes = span_hashes(sums, at, at + GRAM)
         order = np.argsort(hashes, kind="stable")
         self.item, self.place = item[order], (at - offsets[item])[order]
         self.grams, self.first = np.unique(hashes[order], return_index=True)
@@ -123,6 +128,23 @@ class ItemBlock:
         least = cost[np.arange(len(item)), best]
         return least // EDIT, first + least % EDIT, first + best + size
 
+    def short_matches(self, text: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Where items under ``EDITED`` bytes stand as whole words: row, item, no edits, start and end."""
+        letter, edge = KIND[text] == 1, np.ones(len(text) + 1, bool)
+        edge[1:-1] = ~(letter[1:] & letter[:-1])
+        edge[offsets] = True
+        starts, sums = np.flatnonzero(edge[:-1]), prefix_sums(FOLDED_CODES[text])
+        row = np.searchsorted(offsets, starts, side="right") - 1
+        for size in np.unique(self.size[self.short]):
+            fits = starts + size <= offsets[row + 1]
+            fits[fits] = edge[starts[fits] + size]
+            at, own = starts[fits], row[fits]
+            hashes = span_hashes(sums, at, at + size)
+            first, last = np.searchsorted(self.whole, hashes, "left"), np.searchsorted(self.whole, hashes, "right")
+            for i in np.flatnonzero(last > first):
+                for item in self.short[first[i]:last[i]]:
+                    yield int(own[i]), int(item), 0, int(at[i]), int(at[i] + size)
+
     def matches(self, texts: pa.Array) -> pa.Array:
         counts, found = [], []
         for _, data, offsets in text_chunks(pa.record_batch([texts], ["text"])):
@@ -131,7 +153,8 @@ class ItemBlock:
                 place = (row, hit[2] // int(self.size[item]), item)
                 best[place] = min(best.get(place, hit), hit)
             rows = sorted((row, int(self.ids[item]), edits, start - int(offsets[row]), end - int(offsets[row]))
-                          for (row, _, item), (edits, start, end) in best.items())
+                          for row, item, edits, start, end in (*((row, item, *hit) for (row, _, item), hit in best.items()),
+                                                               *self.short_matches(text, offsets)))
             counts.append(np.bincount([r[0] for r in rows], minlength=len(offsets) - 1))
             found += [dict(zip(("item", "edits", "start", "end"), r[1:], strict=True)) for r in rows]
         kind = pa.struct([("item", pa.int64()), ("edits", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
@@ -142,8 +165,10 @@ class ItemBlock:
 def item_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[ItemBlock]:
     """The benchmark in blocks of at most ``BLOCK_BYTES`` (a longer item comes alone)."""
     blocks, ids, texts, size = [], [], [], 0
-    for key, item in benchmark.where(F.octet_length(text) >= MIN_ITEM).select(item_id, text).toLocalIterator():
+    for key, item in benchmark.where(F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(item_id, text).toLocalIterator():
         length = len(item.encode())
+        if length < EDITED:
+            item = item.strip(" \t\n\v\f\r")
         if texts and size + length > BLOCK_BYTES:
             blocks.append(ItemBlock(np.array(ids, np.int64), pa.array(texts, pa.string())))
             ids, texts, size = [], [], 0

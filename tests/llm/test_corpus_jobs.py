@@ -183,6 +183,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert texts[0][1].encode()[first.start:first.end] == item.encode()
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = [(1, "Who wrote Emma?"), (2, " 42\n"), (3, "the capital of Peru is Lima"), (4, "art"), (5, " "), (6, "42")]
+    texts = [(1, "Q: who wrote\tEMMA? Jane"), (2, "420 and 142, party"), (3, "so the capitl of Peru is Lima."), (4, "é 42"), (5, "who wrote"), (6, "Emma?"), (7, "art")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = docs.select("doc_id", F.explode(benchmark_matches("text", benchmark)).alias("m")).collect()
+    assert sorted((r.doc_id, r.m.item, r.m.edits) for r in found) == [(1, 1, 0), (3, 3, 1), (4, 2, 0), (4, 6, 0), (7, 4, 0)]
+    assert next((r.m.start, r.m.end) for r in found if r.doc_id == 4) == (3, 5)
+
+
 def test_search_matches_brute_force(docs, rows):
     words = [Counter((r[1] or "").encode().lower().split()) for r in rows]
     df, mean = Counter(w for c in words for w in c), sum(c.total() for c in words) / len(words)
