@@ -6,6 +6,7 @@ it could be passed over. Words that at least one in ``COMMON`` documents of the
 are held as a dense matrix, and one product adds them up for a run of queries; the
 postings of the other words are summed a query at a time. All shards use the document
 counts, term frequencies and mean length of the whole corpus, so their results merge exactly.
+Queries are dealt into blocks of about ``QUERY_BYTES`` of text; a task meets one shard and one block.
 
 Words lie between white space, with A-Z folded. A query consists of every distinct word of
 its text that another document has.
@@ -30,6 +31,7 @@ from edgewise.llm.textblocks import FOLDED_CODES, prefix_sums, row_bounds, span_
 COMMON = 16
 SCORED_CELLS = 1 << 19
 SHARD_BYTES = 24 << 20
+QUERY_BYTES = 24 << 20
 K1, B = 1.2, 0.75
 
 
@@ -131,6 +133,7 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
     """The ``k`` best documents for each query document: query_id, rank, doc_id, score."""
     size = text_bytes(docs, text)
     shards = max(1, -(-size // SHARD_BYTES))
+    blocks = max(1, -(-text_bytes(queries, text) // QUERY_BYTES))
     asked = document_queries(docs, queries, doc_id, text, size).checkpoint()
     length = docs.agg(F.avg(F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))).first()[0] or 1.0
 
@@ -149,9 +152,11 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
                          "score": pa.array(scores)})
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                        F.pmod(F.xxhash64(doc_id, F.octet_length(text)), F.lit(shards)).cast("int").alias("shard"))
-    everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = texts.groupBy("shard").cogroup(everywhere.groupBy("shard")).applyInArrow(search, "query_id long, doc_id long, score double")
+                        F.pmod(F.xxhash64(doc_id, F.octet_length(text)), F.lit(shards)).cast("int").alias("shard"),
+                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    everywhere = (asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
+                  .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    found = texts.groupBy("shard", "block").cogroup(everywhere.groupBy("shard", "block")).applyInArrow(search, "query_id long, doc_id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return (found.withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score"))

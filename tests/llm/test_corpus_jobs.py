@@ -207,6 +207,14 @@ def test_search_matches_brute_force(docs, rows):
         assert len(got) == (0 if query == 47 else 5) and np.allclose([r.score for r in got], [s for s in scores if s > 0][:5])
 
 
+def test_search_deals_out_queries_and_documents(docs, monkeypatch):
+    queries = docs.where("doc_id < 20")
+    whole = similar_documents(docs, queries, k=3).collect()
+    monkeypatch.setattr("edgewise.llm.search.QUERY_BYTES", 500)
+    monkeypatch.setattr("edgewise.llm.search.SHARD_BYTES", 3000)
+    assert len(whole) > 50 and sorted(map(str, similar_documents(docs, queries, k=3).collect())) == sorted(map(str, whole))
+
+
 def test_classifiers_learn_and_take_odd_texts(spark):
     """Invented texts: insults mark toxic ones, rows of signs mark poor ones."""
     rng = random.Random(2)
