@@ -17,6 +17,7 @@ from edgewise.llm.decontaminate import benchmark_matches
 from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import plan_mix, word_count
 from edgewise.llm.ngram_join import join_similar
+from edgewise.llm.page_text import page_texts
 from edgewise.llm.quality import fit_quality, quality_score
 from edgewise.llm.search import similar_documents
 from edgewise.llm.substring_dedup import remove_repeated_windows
@@ -102,6 +103,12 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without the parts that its site repeats around it."""
+    found = page_texts(read(spark, folder, "pages", "page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with its edits and the bytes that hold it; clean documents have no row."""
     matches = benchmark_matches("text", read(spark, folder, "benchmark", "item_id", "text"))
