@@ -20,6 +20,7 @@ from edgewise.llm.ngram_join import join_similar
 from edgewise.llm.page_text import page_texts
 from edgewise.llm.quality import fit_quality, quality_score
 from edgewise.llm.search import similar_documents
+from edgewise.llm.sketch_search import ranked_search
 from edgewise.llm.substring_dedup import remove_repeated_windows
 from edgewise.llm.suffix_dedup import remove_repeated_strings
 from edgewise.llm.token_files import read_tokens, write_tokens
@@ -122,6 +123,11 @@ def similar_document_search(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(docs, docs.where(F.col("doc_id") % 50 == 0))
 
 
+def benchmark_item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search(read(spark, folder, "documents", "doc_id", "text"), read(spark, folder, "benchmark", "item_id", "text"))
+
+
 def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     sized = read(spark, folder, "documents", "doc_id", "source", word_count("text").alias("words"))
