@@ -19,9 +19,10 @@ pair is scored by joining its two entities' maps: the work grows with the
 number of distinct entities, not with the number of edges, and a hub entity
 is processed once however many edges touch it.
 
-The fitted model is two tables, written as Parquet:
-  classes  (group, label, log_prior, log_norm)
-  features (group, side, token, label, w)        w = ln(1 + n_cf / a)
+The fitted model is three tables, written as Parquet; they are all that scoring needs:
+  vocabulary (token)
+  classes    (group, label, log_prior, log_norm)
+  features   (group, side, token, label, w)      w = ln(1 + n_cf / a)
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.functions.text import tokenize
+
 ALPHA = 1.0
 
 
@@ -38,14 +41,13 @@ ALPHA = 1.0
 class Model:
     classes: DataFrame
     features: DataFrame
+    vocabulary: DataFrame | None = None
 
-    def save(self, path: str, partition_by_group: bool = False) -> None:
+    def save(self, path: str) -> None:
         """Write the model into the new folder ``path``."""
+        self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
         self.classes.write.mode("errorifexists").parquet(f"{path}/classes")
-        writer = self.features.write.mode("errorifexists")
-        if partition_by_group:
-            writer = writer.partitionBy("group")
-        writer.parquet(f"{path}/features")
+        self.features.write.mode("errorifexists").parquet(f"{path}/features")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Model":
@@ -53,7 +55,7 @@ class Model:
             "group string, label string, log_prior double, log_norm double, temp double").parquet(f"{path}/classes")
         features = spark.read.schema("side string, token string, label string, w double, group string").parquet(
             f"{path}/features").select("group", "side", "token", "label", "w")
-        return Model(classes, features)
+        return Model(classes, features, spark.read.schema("token string").parquet(f"{path}/vocabulary"))
 
 
 def entity_token_counts(texts: DataFrame, tokens_of) -> DataFrame:
@@ -64,8 +66,8 @@ def entity_token_counts(texts: DataFrame, tokens_of) -> DataFrame:
 
 
 def restrict(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Keep only vocabulary tokens; the vocabulary is capped, so it is broadcast."""
-    return features.join(F.broadcast(vocabulary.select("token").distinct()), "token")
+    """Keep only vocabulary tokens, however large the vocabulary is."""
+    return features.join(vocabulary, "token", "left_semi")
 
 
 def feature_counts(examples: DataFrame, entity_features: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -89,13 +91,17 @@ def class_rows(examples: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
     return examples.groupBy("group", "label", *extra_keys).agg(F.count("*").alias("rows"))
 
 
-def build(counts: DataFrame, rows: DataFrame, vocabulary_size: int, alpha: float = ALPHA) -> Model:
+def build(counts: DataFrame, rows: DataFrame, vocabulary_size: int | dict[str, int], alpha: float = ALPHA) -> Model:
     """Model tables from per-class feature counts and per-class example counts.
 
-    ``vocabulary_size`` is the number of distinct tokens; both sides count,
-    so the feature space has twice as many entries.
+    ``vocabulary_size`` is the number of distinct tokens, the same for all groups or given for each; both
+    sides count, so the feature space has twice as many entries.
     """
-    v = 2 * max(vocabulary_size, 1)
+    if isinstance(vocabulary_size, dict):
+        sizes = F.create_map(*[F.lit(x) for group, n in vocabulary_size.items() for x in (group, 2 * max(n, 1))])
+        v = F.try_element_at(sizes, F.col("group"))
+    else:
+        v = 2 * max(vocabulary_size, 1)
     totals = counts.groupBy("group", "label").agg(F.sum("n").alias("nc"))
     per_group = rows.groupBy("group").agg(F.sum("rows").alias("rg"), F.count("*").alias("k"))
     classes = (rows.join(per_group, "group").join(totals, ["group", "label"], "left")
@@ -130,10 +136,13 @@ def entity_partials(model: Model, needed: DataFrame, entity_features: DataFrame,
     ``needed``: distinct (entity, side, group). Common tokens make the token
     join skewed; adaptive execution splits those partitions. Each final group
     is one entity and side, holding at most one entry per class; the dense
-    array is built once per entity, never per pair.
+    array is built once per entity, never per pair. Features may name in
+    ``unknown_to`` a group whose vocabulary lacks the token.
     """
     idx = F.broadcast(classes.select("group", F.posexplode("labels").alias("i", "label")))
     toks = needed.join(entity_features, "entity")
+    if "unknown_to" in entity_features.columns:
+        toks = toks.where(~F.col("unknown_to").eqNullSafe(F.col("group")))
     lengths = toks.groupBy("entity", "side", "group").agg(F.sum("tf").alias("L"))
     contrib = (toks.join(model.features, ["group", "side", "token"]).join(idx, ["group", "label"])
                .groupBy("entity", "side", "group", "i").agg(F.sum(F.col("tf") * F.col("w")).alias("s")))
@@ -169,6 +178,13 @@ def score_components(model: Model, queries: DataFrame, entity_features: DataFram
     return q.select(*queries.columns, "labels", "priors", "temp", lik.alias("lik"))
 
 
+def score_texts(model: Model, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Class probabilities of pairs from the descriptions of their entities, by the model's own vocabulary."""
+    asked = pairs.select(F.explode(F.array("head", "tail")).alias("entity")).where("entity IS NOT NULL").distinct()
+    known = restrict(entity_token_counts(texts.join(asked, "entity", "left_semi"), tokenize), model.vocabulary)
+    return score(model, pairs, known.checkpoint(eager=True))
+
+
 def _normalise(scores: Column):
     """(max, scaled sum) of a score array in one online log-sum-exp pass."""
     init = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("z"))
@@ -228,7 +244,7 @@ def fit_temperature(model: Model, held_out: DataFrame, entity_features: DataFram
 def with_temperature(model: Model, temps: DataFrame) -> Model:
     """The model with per-group temperatures attached to its class table."""
     classes = model.classes.drop("temp") if "temp" in model.classes.columns else model.classes
-    return Model(classes.join(F.broadcast(temps), "group", "left"), model.features)
+    return Model(classes.join(F.broadcast(temps), "group", "left"), model.features, model.vocabulary)
 
 
 def p_of(label_col: str = "label"):

@@ -2,18 +2,18 @@
 relation specialists, whose answers are laid over an earlier model's guesses.
 
 Examples are valid triples. The split is the seeded pair hash, so every copy
-of a pair stays on one side. Each model trains in rounds: round r adds the
-r-th hash chunk of the training pairs to the counts of round r - 1 (naive
-Bayes counts add up), is scored on train and validation rows, and its metrics
-are appended to the training log. The round with the lowest validation loss
-(earliest on a tie) is kept, its confidence is calibrated on the validation
-rows (a per-group temperature on the likelihood part of the score), and that
-model is persisted; the persisted model is what later jobs load.
+of a pair stays on one side. Models learn from training rows alone, in rounds
+whose metrics on training and validation rows go to the training log. The
+domain model is naive Bayes: round r adds the r-th hash chunk of the training
+pairs to the counts of round r - 1. Specialists are softmax regressions on text
+topics. Both are stored with their vocabularies and label lists, so later jobs
+score pairs from descriptions alone, without the feed.
+
+Inputs are a folder of tables or a path for each table.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import time
 
@@ -22,32 +22,25 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.keys import pair_hash, split_of
 from edgewise.functions.text import relation_domain, tokenize
-from edgewise.operators import encoding as enc
 from edgewise.operators import naive_bayes as nb
 from edgewise.operators import triples as tr
 from edgewise.operators.reconcile import known_relations
+from edgewise.operators.specialists import Specialists, fit_specialists
 from edgewise.plans.common import load
 from edgewise.plans.feed import SPECIALIST_COUNT, specialist_table
 from edgewise.session import table_path
 from edgewise.sources.store import VersionedTable
+from edgewise.sources.tables import Location, location_key
 
 log = logging.getLogger(__name__)
 
 COARSE_ROUNDS = 4
-SPECIALIST_ROUNDS = 4
 CHUNK_SEED = 7
 COARSE_GROUP = "*"
-# Long descriptions repeat words many times; counting each token once per
-# entity keeps long texts from dominating the specialists' scores.
-LONG_TEXT_BINARY = True
 LOG_COLUMNS = ["run_id", "model", "domain", "round", "split", "metric", "value", "logged_at"]
 
 
-def base_key(base: str) -> str:
-    return hashlib.sha1(base.encode()).hexdigest()[:12]
-
-
-def labelled(spark: SparkSession, base: str) -> DataFrame:
+def labelled(spark: SparkSession, base: Location) -> DataFrame:
     """Valid triples with their split and a training chunk id."""
     t = load(spark, base)
     v = tr.valid_triples(t.kg_assertions, t.relation_dict)
@@ -56,303 +49,237 @@ def labelled(spark: SparkSession, base: str) -> DataFrame:
                     pair_hash("head", "tail", CHUNK_SEED).alias("_h7"))
 
 
-_FEATURES: dict[tuple, tuple[DataFrame, int]] = {}
+def described_by(pairs: DataFrame) -> DataFrame:
+    """(entity): every entity of ``pairs`` once."""
+    return pairs.select(F.explode(F.array("head", "tail")).alias("entity")).distinct()
 
 
-def text_features(spark: SparkSession, base: str, kind: str, train_pairs: DataFrame,
-                  scope: str = "", binary: bool = False) -> tuple[DataFrame, int]:
-    """Per-entity token counts of one description kind, limited to a vocabulary fitted on ``train_pairs``.
+def text_features(texts: DataFrame, train_pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Token counts of every entity, and the vocabulary they are limited to: all tokens of ``train_pairs``."""
+    counts = nb.entity_token_counts(texts, tokenize).checkpoint(eager=True)
+    vocabulary = counts.join(described_by(train_pairs), "entity", "left_semi").select("token").distinct().checkpoint(eager=True)
+    return nb.restrict(counts, vocabulary).checkpoint(eager=True), vocabulary
 
-    The result is checkpointed and reused by later jobs of the same
-    application on the same inputs (``scope`` names the training set).
-    """
-    memo = (spark.sparkContext.applicationId, base, kind, scope, binary)
-    if memo in _FEATURES:
-        return _FEATURES[memo]
-    texts = load(spark, base).text(kind)
-    vocab = enc.fit_vocabulary(enc.token_counts(train_pairs, texts)).checkpoint(eager=True)
-    size = vocab.count()
-    feats = nb.restrict(nb.entity_token_counts(texts, tokenize), vocab)
-    if binary:
-        feats = feats.withColumn("tf", F.lit(1).cast("long"))
-    feats = feats.checkpoint(eager=True)
-    _FEATURES[memo] = (feats, size)
-    return feats, size
-
-
-def fit_in_rounds(examples: DataFrame, feats: DataFrame, vocab_size: int, rounds: int, model_name: str,
-                  run_id: int, log_path: str | None) -> tuple[dict[str, int], DataFrame, DataFrame, DataFrame]:
-    """Train every group in ``rounds`` cumulative rounds; return the best round per group and the metrics.
-
-    ``examples``: (group, label, head, tail, split, chunk) with chunk in [0, rounds).
-    Per-chunk counts are computed once and checkpointed; each round sums the
-    chunks up to it, so a round costs one small aggregate plus scoring.
+
+def log_metrics(history: DataFrame, run_id: int, model: str, path: str) -> None:
+    """Append (domain, round, split, metric, value) to the training log."""
+    stamped = history.withColumns({"run_id": F.lit(run_id), "model": F.lit(model), "logged_at": F.timestamp_seconds(F.lit(time.time()))})
+    stamped.select(*LOG_COLUMNS).coalesce(1).write.mode("append").parquet(path)
+
+
+def model_at_round(counts: DataFrame, rows: DataFrame, vocab_size: int, r: int) -> nb.Model:
+    """Model of round ``r`` from per-chunk counts."""
+    c = counts.where(F.col("chunk") < r).groupBy("group", "label", "side", "token").agg(F.sum("n").alias("n"))
+    k = rows.where(F.col("chunk") < r).groupBy("group", "label").agg(F.sum("rows").alias("rows"))
+    return nb.build(c, k, vocab_size)
+
+
+def fit_in_rounds(examples: DataFrame, feats: DataFrame, vocab_size: int, rounds: int) -> tuple[nb.Model, DataFrame]:
+    """The model of all training rows and the metrics (domain, round, split, metric, value) of every round.
+
+    ``examples``: (group, label, head, tail, split, chunk) with chunk in [0, rounds). Counts are taken
+    once for each chunk; a round sums the chunks up to it. Confidence is set inside the training rows: on
+    those of the last round, scored by a model of the earlier rounds.
     """
     train = examples.where(F.col("split") == "train")
     counts = nb.feature_counts(train, feats, ("chunk",)).checkpoint(eager=True)
     rows = nb.class_rows(train, ("chunk",)).checkpoint(eager=True)
-    evaluated = examples.where(F.col("split").isin("train", "validation")).withColumn("qid", F.monotonically_increasing_id())
-    evaluated = evaluated.checkpoint(eager=True)
-    history = []
+    evaluated = examples.where(F.col("split").isin("train", "validation"))
+    history = None
     for r in range(1, rounds + 1):
-        model = model_at_round(counts, rows, vocab_size, r)
-        scored = nb.score(model, evaluated, feats)
-        m = nb.metrics(scored, ["group", "split"]).collect()
-        stamp = time.time()
-        for row in m:
-            for metric in ("loss", "accuracy", "precision", "recall"):
-                history.append((run_id, model_name, None if row["group"] == COARSE_GROUP else row["group"], r,
-                                row["split"], metric, float(row[metric]) if row[metric] is not None else None, stamp))
-    spark = examples.sparkSession
-    hist = spark.createDataFrame(
-        history, "run_id long, model string, domain string, round int, split string, metric string, value double, ts double"
-    ).select(*LOG_COLUMNS[:-1], F.timestamp_seconds("ts").alias("logged_at"))
-    if log_path:
-        hist.write.mode("append").parquet(log_path)
-    best: dict[str, int] = {}
-    losses: dict[str, list[tuple[float, int]]] = {}
-    for rid, _, dom, rnd, split, metric, value, _ in history:
-        if split == "validation" and metric == "loss" and value is not None:
-            losses.setdefault(dom or COARSE_GROUP, []).append((value, rnd))
-    for group, vals in losses.items():
-        best[group] = min(vals)[1]
-    return best, hist, counts, rows
-
-
-def model_at_round(counts: DataFrame, rows: DataFrame, vocab_size: int, r: int,
-                   best: dict[str, int] | None = None) -> nb.Model:
-    """Model of round ``r`` (or of each group's best round) from per-chunk counts."""
-    if best:
-        sel = F.lit(False)
-        for group, rnd in best.items():
-            sel = sel | ((F.col("group") == group) & (F.col("chunk") < rnd))
-        c, k = counts.where(sel), rows.where(sel)
-    else:
-        c, k = counts.where(F.col("chunk") < r), rows.where(F.col("chunk") < r)
-    c = c.groupBy("group", "label", "side", "token").agg(F.sum("n").alias("n"))
-    k = k.groupBy("group", "label").agg(F.sum("rows").alias("rows"))
-    return nb.build(c, k, vocab_size)
-
+        m = nb.metrics(nb.score(model_at_round(counts, rows, vocab_size, r), evaluated, feats), ["split"]).withColumn("round", F.lit(r)).checkpoint(eager=True)
+        history = m if history is None else history.unionByName(m)
+    held = train.where(F.col("chunk") == rounds - 1)
+    temperatures = nb.fit_temperature(model_at_round(counts, rows, vocab_size, rounds - 1), held, feats).checkpoint(eager=True)
+    model = nb.with_temperature(model_at_round(counts, rows, vocab_size, rounds), temperatures)
+    measures = history.unpivot(["round", "split"], ["loss", "accuracy", "precision", "recall"], "metric", "value")
+    return model, measures.withColumn("domain", F.lit(None).cast("string"))
 
-def train_and_persist(examples: DataFrame, feats: DataFrame, vocab_size: int, rounds: int, model_name: str,
-                      path: str, log_path: str) -> None:
-    """Fit a model on all training rows, and only on them, and make it the current one under ``path``.
 
-    Validation rows feed the training log alone. Each group's confidence is set inside the training
-    rows: on those of the last round, scored by a model of the earlier rounds.
-    """
-    run_id = int(time.time() * 1000)
-    _, _, counts, rows = fit_in_rounds(examples, feats, vocab_size, rounds, model_name, run_id, log_path)
-    last_round = examples.where((F.col("split") == "train") & (F.col("chunk") == rounds - 1))
-    earlier = model_at_round(counts, rows, vocab_size, rounds - 1)
-    temperatures = nb.fit_temperature(earlier, last_round, feats).checkpoint(eager=True)
-    model = nb.with_temperature(model_at_round(counts, rows, vocab_size, rounds), temperatures)
-    store = VersionedTable(examples.sparkSession, path)
+def store_model(spark: SparkSession, path: str, model: nb.Model | Specialists) -> None:
+    """Make ``model`` the current one under ``path``."""
+    store = VersionedTable(spark, path)
     version = store.new_version_path()
-    model.save(version, partition_by_group=(model_name == "specialist"))
+    model.save(version)
     store.point_to(version)
 
 
-def load_persisted(spark: SparkSession, path: str) -> nb.Model | None:
-    """The current persisted model under ``path``, or None when none is stored."""
-    current = VersionedTable(spark, path).current_path()
-    return None if current is None else nb.Model.load(spark, current)
-
-
 # --- coarse domain model --------------------------------------------------------
 
-def coarse_examples(spark: SparkSession, base: str) -> DataFrame:
+def coarse_examples(spark: SparkSession, base: Location) -> DataFrame:
     lab = labelled(spark, base)
     return lab.select("edge_id", F.lit(COARSE_GROUP).alias("group"), F.col("domain").alias("label"),
                       "head", "tail", "split", F.pmod("_h7", F.lit(COARSE_ROUNDS)).cast("int").alias("chunk"))
 
 
-def coarse_paths(spark: SparkSession, base: str) -> tuple[str, str]:
-    key = base_key(base)
-    return table_path(spark, f"models/coarse-{key}"), table_path(spark, f"training_log-{key}")
+def log_path(spark: SparkSession, base: Location) -> str:
+    """Where the metrics of training rounds are kept."""
+    return table_path(spark, f"training_log-{location_key(base)}")
 
 
-def coarse_features(spark: SparkSession, base: str, examples: DataFrame | None = None) -> tuple[DataFrame, int]:
-    ex = examples if examples is not None else coarse_examples(spark, base)
-    return text_features(spark, base, "short", ex.where(F.col("split") == "train").select("head", "tail"), "coarse")
+def coarse_path(spark: SparkSession, base: Location) -> str:
+    return table_path(spark, f"models/domains-{location_key(base)}")
 
 
-def train_coarse(spark: SparkSession, base: str) -> nb.Model:
-    """Fit the coarse domain model on all training rows, log the metrics of each round, persist it."""
+def train_coarse(spark: SparkSession, base: Location) -> nb.Model:
+    """Fit the coarse domain model on all training rows, log the metrics of each round, store it."""
     ex = coarse_examples(spark, base).checkpoint(eager=True)
-    feats, size = coarse_features(spark, base, ex)
-    path, log_path = coarse_paths(spark, base)
-    train_and_persist(ex, feats, size, COARSE_ROUNDS, "coarse", path, log_path)
-    return load_persisted(spark, path)
+    feats, vocabulary = text_features(load(spark, base).entity_text_short, ex.where(F.col("split") == "train"))
+    model, history = fit_in_rounds(ex, feats, vocabulary.count(), COARSE_ROUNDS)
+    model.vocabulary = vocabulary
+    log_metrics(history, int(time.time() * 1000), "coarse", log_path(spark, base))
+    store_model(spark, coarse_path(spark, base), model)
+    return coarse_model(spark, base)
 
 
-def coarse_model(spark: SparkSession, base: str) -> nb.Model:
-    """The persisted coarse model, trained first when none is stored yet."""
-    path, _ = coarse_paths(spark, base)
-    model = load_persisted(spark, path)
-    return model if model is not None else train_coarse(spark, base)
+def coarse_model(spark: SparkSession, base: Location) -> nb.Model:
+    """The stored coarse model, trained first when there is none."""
+    current = VersionedTable(spark, coarse_path(spark, base)).current_path()
+    return train_coarse(spark, base) if current is None else nb.Model.load(spark, current)
 
 
-def train_domain_classifier(spark: SparkSession, base: str) -> DataFrame:
+def train_domain_classifier(spark: SparkSession, base: Location) -> DataFrame:
     """Train the coarse classifier and score the test split: predicted domain and p of the true one."""
     model = train_coarse(spark, base)
-    ex = coarse_examples(spark, base)
-    feats, _ = coarse_features(spark, base, ex)
-    test = ex.where(F.col("split") == "test").withColumnRenamed("edge_id", "qid")
-    scored = nb.score(model, test, feats)
-    return scored.select(F.col("qid").alias("edge_id"), F.col("label").alias("domain"),
-                         F.col("predicted").alias("predicted_domain"), nb.p_of("label").alias("p_true"))
+    test = coarse_examples(spark, base).where(F.col("split") == "test")
+    scored = nb.score_texts(model, test, load(spark, base).entity_text_short)
+    return scored.select("edge_id", F.col("label").alias("domain"), F.col("predicted").alias("predicted_domain"), nb.p_of("label").alias("p_true"))
 
 
-def specialist_set(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> DataFrame:
+def specialist_set(spark: SparkSession, base: Location, n_specialists: int = SPECIALIST_COUNT) -> DataFrame:
     t = load(spark, base)
     v = tr.valid_triples(t.kg_assertions, t.relation_dict)
     return specialist_table(v, n_specialists).where(F.col("rarity_rank") <= n_specialists).select("domain")
 
 
-def holdout_distinct_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return load(spark, base).holdout_pairs.select("head", "tail").distinct()
-
-
-def route(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> DataFrame:
-    """(head, tail, predicted_domain, routed) for every distinct holdout pair."""
-    model = coarse_model(spark, base)
-    feats, _ = coarse_features(spark, base)
-    pairs = holdout_distinct_pairs(spark, base).withColumn("group", F.lit(COARSE_GROUP)).withColumn(
-        "qid", F.monotonically_increasing_id())
-    scored = nb.score(model, pairs, feats).select("head", "tail", F.col("predicted").alias("predicted_domain"))
-    spec = F.broadcast(specialist_set(spark, base, n_specialists).withColumn("_r", F.lit(1)))
-    return (scored.join(spec, scored["predicted_domain"] == spec["domain"], "left")
+def route(pairs: DataFrame, model: nb.Model, short_texts: DataFrame, specialist_domains: DataFrame) -> DataFrame:
+    """``pairs`` (head, tail) with their predicted_domain, and whether a specialist answers for it (routed)."""
+    scored = nb.score_texts(model, pairs.withColumn("group", F.lit(COARSE_GROUP)), short_texts)
+    spec = specialist_domains.select("domain", F.lit(1).alias("_r"))
+    return (scored.select("head", "tail", F.col("predicted").alias("predicted_domain")).join(spec, F.col("predicted_domain") == F.col("domain"), "left")
             .select("head", "tail", "predicted_domain", F.coalesce("_r", F.lit(0)).cast("int").alias("routed")))
 
 
-def _by_pair(pairs: DataFrame, answers: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Left-join per-pair answers to rows by (head, tail).
+def _by_pair(rows: DataFrame, answers: DataFrame, how: str = "left", null_safe: bool = False) -> DataFrame:
+    """Join per-pair answers to rows by (head, tail).
 
     ``null_safe`` matches a null side to a null side: used to hand a pair's
     own answer back to every row that asked for that pair.
     """
     a = answers.withColumnRenamed("head", "_mh").withColumnRenamed("tail", "_mt")
     if null_safe:
-        cond = pairs["head"].eqNullSafe(a["_mh"]) & pairs["tail"].eqNullSafe(a["_mt"])
+        cond = rows["head"].eqNullSafe(a["_mh"]) & rows["tail"].eqNullSafe(a["_mt"])
     else:
-        cond = (pairs["head"] == a["_mh"]) & (pairs["tail"] == a["_mt"])
-    return pairs.join(a, cond, "left").drop("_mh", "_mt")
+        cond = (rows["head"] == a["_mh"]) & (rows["tail"] == a["_mt"])
+    return rows.join(a, cond, how).drop("_mh", "_mt")
 
 
-def predict_holdout_domains(spark: SparkSession, base: str) -> DataFrame:
-    """Domain of every holdout pair from the persisted coarse model, and whether it is routed."""
-    routed = route(spark, base).checkpoint(eager=True)
-    h = load(spark, base).holdout_pairs.select("pair_id", "head", "tail")
-    out = _by_pair(h, routed, null_safe=True).select(
-        "pair_id", "head", "tail", "predicted_domain", F.coalesce("routed", F.lit(0)).alias("routed"))
+def predict_holdout_domains(spark: SparkSession, base: Location) -> DataFrame:
+    """Domain of every holdout pair from the stored coarse model, and whether it is routed."""
+    t = load(spark, base)
+    h = t.holdout_pairs.select("pair_id", "head", "tail")
+    routed = route(h.select("head", "tail").distinct(), coarse_model(spark, base), t.entity_text_short, specialist_set(spark, base)).checkpoint(eager=True)
+    out = _by_pair(h, routed, null_safe=True).select("pair_id", "head", "tail", "predicted_domain", "routed")
     log.info("routed %d holdout pairs to specialists", out.where("routed = 1").count())
     return out
 
 
 # --- relation specialists ----------------------------------------------------------
 
-def specialist_examples(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> DataFrame:
-    lab = labelled(spark, base)
-    spec = F.broadcast(specialist_set(spark, base, n_specialists))
-    return lab.join(spec, "domain").select(
-        "edge_id", F.col("domain").alias("group"), F.col("relation").alias("label"), "head", "tail", "split",
-        F.pmod("_h7", F.lit(SPECIALIST_ROUNDS)).cast("int").alias("chunk"))
+def specialist_path(spark: SparkSession, base: Location, n_specialists: int) -> str:
+    return table_path(spark, f"models/specialists-{n_specialists}-{location_key(base)}")
 
 
-def specialist_paths(spark: SparkSession, base: str, n_specialists: int) -> tuple[str, str]:
-    key = base_key(base)
-    return (table_path(spark, f"models/specialists-{n_specialists}-{key}"),
-            table_path(spark, f"training_log-{key}"))
+def specialist_examples(spark: SparkSession, base: Location, domains: DataFrame) -> DataFrame:
+    return labelled(spark, base).join(domains.select("domain"), "domain", "left_semi")
 
 
-def specialist_features(spark: SparkSession, base: str, examples: DataFrame) -> tuple[DataFrame, int]:
-    return text_features(spark, base, "long", examples.where(F.col("split") == "train").select("head", "tail"),
-                         f"specialists-{examples.select('group').distinct().count()}", binary=LONG_TEXT_BINARY)
+def train_specialists(spark: SparkSession, base: Location, n_specialists: int = SPECIALIST_COUNT) -> Specialists:
+    """Fit one specialist for each of the rarest domains, log the metrics of each round, store them."""
+    lab = labelled(spark, base).checkpoint(eager=True)
+    domains = specialist_set(spark, base, n_specialists).checkpoint(eager=True)
+    models, history = fit_specialists(lab.join(domains, "domain", "left_semi"), load(spark, base).entity_text_long,
+                                      described_by(lab.where(F.col("split") == "train")), domains)
+    log_metrics(history, int(time.time() * 1000), "specialist", log_path(spark, base))
+    store_model(spark, specialist_path(spark, base, n_specialists), models)
+    return specialist_models(spark, base, n_specialists)
 
 
-def train_specialists(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> nb.Model:
-    ex = specialist_examples(spark, base, n_specialists).checkpoint(eager=True)
-    feats, size = specialist_features(spark, base, ex)
-    path, log_path = specialist_paths(spark, base, n_specialists)
-    train_and_persist(ex, feats, size, SPECIALIST_ROUNDS, "specialist", path, log_path)
-    return load_persisted(spark, path)
+def specialist_models(spark: SparkSession, base: Location, n_specialists: int = SPECIALIST_COUNT) -> Specialists:
+    """The stored specialists, trained first when there are none."""
+    current = VersionedTable(spark, specialist_path(spark, base, n_specialists)).current_path()
+    return train_specialists(spark, base, n_specialists) if current is None else Specialists.load(spark, current)
 
 
-def specialist_models(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> nb.Model:
-    path, _ = specialist_paths(spark, base, n_specialists)
-    model = load_persisted(spark, path)
-    return model if model is not None else train_specialists(spark, base, n_specialists)
+def scored_test_triples(spark: SparkSession, base: Location, models: Specialists) -> DataFrame:
+    """Valid test triples of the specialist domains, answered by the specialist of their true domain."""
+    test = specialist_examples(spark, base, models.labels).where(F.col("split") == "test")
+    return models.score(test, load(spark, base).entity_text_long)
 
 
-def train_relation_specialists(spark: SparkSession, base: str) -> DataFrame:
+def train_relation_specialists(spark: SparkSession, base: Location) -> DataFrame:
     """Train one relation model per specialist domain; test metrics per domain."""
-    model = train_specialists(spark, base)
-    ex = specialist_examples(spark, base)
-    feats, _ = specialist_features(spark, base, ex)
-    test = ex.where(F.col("split") == "test").withColumnRenamed("edge_id", "qid")
-    scored = nb.score(model, test, feats)
-    m = nb.metrics(scored, ["group"])
-    sizes = ex.groupBy("group").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
-        F.count_distinct(F.when(F.col("split") == "train", F.col("label"))).alias("n_classes"))
-    doms = specialist_set(spark, base).withColumnRenamed("domain", "group")
-    out = doms.join(sizes, "group", "left").join(m, "group", "left")
-
-    def metric(c):
-        return F.when(F.coalesce(F.col("n_test"), F.lit(0)) > 0, F.col(c))
-
-    return out.select(F.col("group").alias("domain"),
-                      F.coalesce("n_train", F.lit(0)).alias("n_train"), F.coalesce("n_test", F.lit(0)).alias("n_test"),
-                      F.coalesce("n_classes", F.lit(0)).alias("n_classes"),
-                      metric("loss").alias("loss"), metric("accuracy").alias("accuracy"),
-                      metric("precision").alias("precision"), metric("recall").alias("recall"))
-
-
-def relation_answers(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT) -> DataFrame:
-    """(head, tail, upper_relation, new_predict) for every routed distinct holdout pair."""
-    routed = route(spark, base, n_specialists).where("routed = 1")
-    model = specialist_models(spark, base, n_specialists)
-    ex = specialist_examples(spark, base, n_specialists)
-    feats, _ = specialist_features(spark, base, ex)
-    q = routed.select("head", "tail", F.col("predicted_domain").alias("group")).withColumn(
-        "qid", F.monotonically_increasing_id())
-    scored = nb.score(model, q, feats)
-    return scored.select("head", "tail", F.col("group").alias("upper_relation"), F.col("predicted").alias("new_predict"))
-
-
-def predict_holdout_relations(spark: SparkSession, base: str) -> DataFrame:
+    models = train_specialists(spark, base)
+    measures = nb.metrics(scored_test_triples(spark, base, models), ["domain"], label_col="relation").drop("n")
+    sizes = specialist_examples(spark, base, models.labels).groupBy("domain").agg(
+        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    n_classes = F.when(F.col("relations").isNull(), 0).otherwise(F.size("relations")).cast("long")
+    return (models.labels.join(sizes, "domain", "left").join(measures, "domain", "left")
+            .select("domain", F.coalesce("n_train", F.lit(0)).alias("n_train"), F.coalesce("n_test", F.lit(0)).alias("n_test"),
+                    n_classes.alias("n_classes"), "loss", "accuracy", "precision", "recall"))
+
+
+def specialist_confusion(spark: SparkSession, base: Location) -> DataFrame:
+    """How often each specialist answers each of its relations for test triples of each relation, never-combined ones included."""
+    models = specialist_models(spark, base)
+    counts = (scored_test_triples(spark, base, models).groupBy("domain", "relation", F.col("predicted").alias("predicted_relation"))
+              .agg(F.count("*").alias("n")).checkpoint(eager=True))
+    wanted = counts.groupBy("domain", "relation").agg(F.sum("n").alias("n_true"))
+    every = wanted.join(models.labels.select("domain", F.explode("relations").alias("predicted_relation")), "domain")
+    return (every.join(counts, ["domain", "relation", "predicted_relation"], "left")
+            .select("domain", "relation", "predicted_relation", "n_true", F.coalesce("n", F.lit(0)).alias("n")))
+
+
+def cascade_answers(pairs: DataFrame, coarse: nb.Model, specialists: Specialists, short_texts: DataFrame, long_texts: DataFrame) -> DataFrame:
+    """(head, tail, upper_relation, new_predict, confidence) for every distinct pair that is routed to a specialist."""
+    routed = route(pairs.select("head", "tail").distinct(), coarse, short_texts, specialists.labels).where("routed = 1")
+    scored = specialists.score(routed.select("head", "tail", F.col("predicted_domain").alias("domain")).checkpoint(eager=True), long_texts)
+    return scored.select("head", "tail", F.col("domain").alias("upper_relation"), F.col("predicted").alias("new_predict"), F.col("p_max").alias("confidence"))
+
+
+def holdout_answers(spark: SparkSession, base: Location, n_specialists: int = SPECIALIST_COUNT) -> DataFrame:
+    """The cascade's answers for the holdout pairs, by the stored models."""
+    t = load(spark, base)
+    return cascade_answers(t.holdout_pairs, coarse_model(spark, base), specialist_models(spark, base, n_specialists),
+                           t.entity_text_short, t.entity_text_long).checkpoint(eager=True)
+
+
+def predict_holdout_relations(spark: SparkSession, base: Location) -> DataFrame:
     """Specialist answer for each routed holdout pair."""
-    answers = relation_answers(spark, base).checkpoint(eager=True)
     h = load(spark, base).holdout_pairs.select("pair_id", "head", "tail")
-    a = answers.withColumnRenamed("head", "_mh").withColumnRenamed("tail", "_mt")
-    return (h.join(a, h["head"].eqNullSafe(a["_mh"]) & h["tail"].eqNullSafe(a["_mt"]))
-            .select("pair_id", "head", "tail", "upper_relation", "new_predict"))
+    return _by_pair(h, holdout_answers(spark, base), "inner", null_safe=True).drop("confidence")
 
 
-def refine(spark: SparkSession, base: str, n_specialists: int = SPECIALIST_COUNT, out_path: str | None = None) -> DataFrame:
+def refine(spark: SparkSession, base: Location, n_specialists: int = SPECIALIST_COUNT, out_path: str | None = None) -> DataFrame:
     """The whole cascade in one entry point.
 
-    Trains and persists the coarse model and the specialists, routes holdout
+    Trains and stores the coarse model and the specialists, routes holdout
     pairs, lays specialist answers over the baseline guesses, writes the
     refined table and logs how many guesses changed.
     """
     train_coarse(spark, base)
     train_specialists(spark, base, n_specialists)
-    answers = relation_answers(spark, base, n_specialists).checkpoint(eager=True)
     b = load(spark, base).baseline_guesses.select("line_no", "head", "relation", "tail")
-    j = _by_pair(b, answers)
-    refined = j.select("line_no", "head", "relation", "tail", "upper_relation", "new_predict",
-                       F.coalesce("new_predict", "relation").alias("final_relation"))
-    table = VersionedTable(spark, out_path or table_path(spark, f"refined-{base_key(base)}"))
+    refined = _by_pair(b, holdout_answers(spark, base, n_specialists)).select(
+        "line_no", "head", "relation", "tail", "upper_relation", "new_predict", F.coalesce("new_predict", "relation").alias("final_relation"))
+    table = VersionedTable(spark, out_path or table_path(spark, f"refined-{location_key(base)}"))
     result = table.commit(refined)
     changed = result.where(~F.col("final_relation").eqNullSafe(F.col("relation"))).count()
     log.info("refined %s: %d guesses changed", table.current_path(), changed)
     return result
 
 
-def refine_baseline(spark: SparkSession, base: str) -> DataFrame:
+def refine_baseline(spark: SparkSession, base: Location) -> DataFrame:
     return refine(spark, base)
 
 

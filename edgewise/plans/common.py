@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.operators import triples as tr
 from edgewise.session import shared_root
-from edgewise.sources.tables import Tables
+from edgewise.sources.tables import Location, Tables
 
 
-def load(spark: SparkSession, base: str) -> Tables:
+def load(spark: SparkSession, base: Location) -> Tables:
     """The input tables of ``base``; also makes sure the session has a shared checkpoint folder."""
     shared_root(spark)
     return Tables(spark, base)
 
 
-def valid(spark: SparkSession, base: str, columns: list[str] = tr.TRIPLE_COLUMNS) -> DataFrame:
+def valid(spark: SparkSession, base: Location, columns: list[str] = tr.TRIPLE_COLUMNS) -> DataFrame:
     """Valid triples of the feed: one row per edge_id, with domain."""
     t = load(spark, base)
     return tr.valid_triples(t.kg_assertions, t.relation_dict, columns)

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.functions.keys import pair_hash, fold_of
+from edgewise.functions.text import tokenize
 from edgewise.operators import naive_bayes as nb
 from edgewise.plans import cascade as cs
 from edgewise.plans.common import load
 from edgewise.session import fresh_path, table_path
 from edgewise.sources.store import VersionedTable
+from edgewise.sources.tables import location_key
 
 FOLDS = 5
 MAX_ROUNDS = 10
@@ -36,37 +38,58 @@ def _leave_one_out(per: DataFrame, keys: list[str], value: str, k: int) -> DataF
     return out.select("group", *keys, (F.col("_t") - F.coalesce("_o", F.lit(0))).alias(value)).where(F.col(value) > 0)
 
 
+def fold_features(texts: DataFrame, examples: DataFrame, k: int) -> tuple[DataFrame, dict[str, int]]:
+    """Token counts of every entity of ``examples`` (head, tail, fold) and the vocabulary size of each fold's model.
+
+    Each token carries the folds that its pairs lie in as bits; ``unknown_to`` names the fold when it is the only one.
+    """
+    folds = examples.select(F.explode(F.array("head", "tail")).alias("entity"), F.expr("shiftleft(1L, fold)").alias("bit"))
+    tokens = nb.entity_token_counts(texts, tokenize).join(folds.groupBy("entity").agg(F.bit_or("bit").alias("bits")), "entity")
+    alone = F.when(F.bit_count("bits") == 1, F.log2("bits").cast("int").cast("string"))
+    known = tokens.groupBy("token").agg(F.bit_or("bits").alias("bits")).select("token", alone.alias("unknown_to")).checkpoint(eager=True)
+    counts = {row["unknown_to"]: row["count"] for row in known.groupBy("unknown_to").count().collect()}
+    feats = tokens.select("entity", "token", "tf").join(known, "token").checkpoint(eager=True)
+    return feats, {str(f): sum(counts.values()) - counts.get(str(f), 0) for f in range(k)}
+
+
 def cross_validate_domain_model(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
     """Five-fold cross-validation of the domain classifier over pairs.
 
     Counts are taken once per fold; the model of fold f is the total minus
-    fold f, so all k models come from one aggregation. The vocabulary is
-    fitted on all pairs' text without labels.
+    fold f, so all k models come from one aggregation. So do their
+    vocabularies: a token whose pairs all lie in one fold is unknown to the
+    model that is tested on that fold.
     """
     lab = cs.labelled(spark, base)
     ex = lab.select("edge_id", F.col("domain").alias("label"), "head", "tail",
                     fold_of(pair_hash("head", "tail"), k).alias("fold")).withColumn("group", F.lit("*"))
     ex = ex.checkpoint(eager=True)
-    feats, size = cs.text_features(spark, base, "short", ex.select("head", "tail"), "all-pairs")
+    feats, sizes = fold_features(load(spark, base).entity_text_short, ex, k)
     per_counts = nb.feature_counts(ex, feats, ("fold",)).drop("group")
     per_rows = nb.class_rows(ex, ("fold",)).drop("group")
     counts = _leave_one_out(per_counts, ["label", "side", "token"], "n", k)
     rows = _leave_one_out(per_rows, ["label"], "rows", k)
-    model = nb.build(counts, rows, size)
-    queries = ex.select(F.col("edge_id").alias("qid"), F.col("fold").cast("string").alias("group"), "label", "head", "tail")
+    model = nb.build(counts, rows, sizes)
+    queries = ex.select(F.col("fold").cast("string").alias("group"), "label", "head", "tail")
     m = nb.metrics(nb.score(model, queries, feats), ["group"])
     n_all = ex.count()
     return m.select(F.col("group").cast("int").alias("fold"), (F.lit(n_all) - F.col("n")).alias("n_train"),
                     F.col("n").alias("n_test"), "accuracy", "loss")
 
 
+def _sized_features(texts: DataFrame, train_pairs: DataFrame) -> tuple[DataFrame, int]:
+    feats, vocabulary = cs.text_features(texts, train_pairs)
+    return feats, vocabulary.count()
+
+
 def ablate_text_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Domain accuracy on the test split for head-only, tail-only, short pair and long pair text."""
     lab = cs.labelled(spark, base).where(F.col("split").isin("train", "test"))
     lab = lab.select("edge_id", F.col("domain").alias("label"), "head", "tail", "split").checkpoint(eager=True)
     train_pairs = lab.where(F.col("split") == "train").select("head", "tail")
-    short, short_size = cs.text_features(spark, base, "short", train_pairs, "coarse")
-    long_, long_size = cs.text_features(spark, base, "long", train_pairs, "coarse")
+    tables = load(spark, base)
+    short, short_size = _sized_features(tables.entity_text_short, train_pairs)
+    long_, long_size = _sized_features(tables.entity_text_long, train_pairs)
     none = F.lit(None).cast("string")
     variants = {
         "head_short": (F.col("head"), none),
@@ -101,14 +124,15 @@ def incremental_domain_training(spark: SparkSession, base: str, max_rounds: int
     is lost or repeated. ``stop_after`` ends the job after that many new
     rounds, as an interruption would.
     """
-    run_dir = table_path(spark, f"incremental-{cs.base_key(base)}")
+    run_dir = table_path(spark, f"incremental-{location_key(base)}")
     history = VersionedTable(spark, f"{run_dir}/history")
     best_model = VersionedTable(spark, f"{run_dir}/best_model")
     lab = cs.labelled(spark, base)
     ex = lab.select(F.col("edge_id").alias("qid"), F.lit("*").alias("group"), F.col("domain").alias("label"),
                     "head", "tail", "split", F.pmod("_h7", F.lit(max_rounds)).cast("int").alias("chunk"))
     ex = ex.checkpoint(eager=True)
-    feats, size = cs.coarse_features(spark, base)
+    feats, vocabulary = cs.text_features(load(spark, base).entity_text_short, ex.where(F.col("split") == "train"))
+    size = vocabulary.count()
     evaluated = ex.where(F.col("split").isin("train", "validation"))
     done = history.read()
     rows_done = [] if done is None else sorted(done.collect(), key=lambda r: r["round"])
@@ -140,6 +164,7 @@ def incremental_domain_training(spark: SparkSession, base: str, max_rounds: int
         earlier = [x["val_loss"] for x in rows_done if x["val_loss"] is not None]
         improved = val_loss is not None and (not earlier or val_loss < min(earlier))
         if improved:
+            model.vocabulary = vocabulary
             version = best_model.new_version_path()
             model.save(version)
             best_model.point_to(version)
@@ -173,20 +198,18 @@ def _stopped(rows: list, patience: int) -> bool:
 def model_reload_check(spark: SparkSession, base: str) -> DataFrame:
     """Score holdout pairs with the stored domain model, save it again, reload it in a new session, score again."""
     model = cs.coarse_model(spark, base)
-    feats, _ = cs.coarse_features(spark, base)
-    pairs = load(spark, base).holdout_pairs.select(F.col("pair_id").alias("qid"), "head", "tail").withColumn(
-        "group", F.lit("*"))
-    before = nb.score(model, pairs, feats).select("qid", "predicted", "probs").checkpoint(eager=True)
+
+    def scored(session: SparkSession, own: nb.Model) -> DataFrame:
+        tables = load(session, base)
+        pairs = tables.holdout_pairs.select(F.col("pair_id").alias("qid"), "head", "tail", F.lit(cs.COARSE_GROUP).alias("group"))
+        return nb.score_texts(own, pairs, tables.entity_text_short).select("qid", "predicted", "probs")
+
+    before = scored(spark, model).checkpoint(eager=True)
     path = fresh_path(spark, "coarse_model")
     model.save(path)
-    feats_path = f"{path}/entity_features"
-    feats.write.parquet(feats_path)
     other = spark.newSession()
-    reloaded = nb.Model.load(other, path)
-    pairs2 = (load(other, base).holdout_pairs.select(F.col("pair_id").alias("qid"), "head", "tail")
-              .withColumn("group", F.lit("*")))
     after_path = f"{path}/scored_after_reload"
-    nb.score(reloaded, pairs2, other.read.parquet(feats_path)).select("qid", "predicted", "probs").write.parquet(after_path)
+    scored(other, nb.Model.load(other, path)).write.parquet(after_path)
     after = spark.read.parquet(after_path)
     j = before.alias("b").join(after.alias("a"), "qid")
     diff = F.array_max(F.zip_with(F.col("b.probs"), F.col("a.probs"), lambda x, y: F.abs(x["p"] - y["p"])))

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.plans.cascade import base_key
 from edgewise.plans.common import load
 from edgewise.session import table_path
 from edgewise.sources.store import VersionedTable
-from edgewise.sources.tables import table_location
+from edgewise.sources.tables import location_key, table_location
 from edgewise.streaming import hourly, ingest
 
 
@@ -40,7 +39,7 @@ def feed_source(base: str) -> str:
 
 def ingest_triples_stream(spark: SparkSession, base: str) -> DataFrame:
     """The clean triple table maintained from the feed read as a stream."""
-    root = table_path(spark, f"stream-ingest-{base_key(base)}")
+    root = table_path(spark, f"stream-ingest-{location_key(base)}")
     return run_ingest(spark, feed_source(base), load(spark, base).relation_dict, root)
 
 
@@ -60,7 +59,7 @@ def run_hourly(spark: SparkSession, source: str, relation_dict: DataFrame, root:
 
 def streaming_domain_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """On-time valid edges per domain and UTC hour of assertion, from the feed as a stream."""
-    root = table_path(spark, f"stream-hourly-{base_key(base)}")
+    root = table_path(spark, f"stream-hourly-{location_key(base)}")
     return run_hourly(spark, feed_source(base), load(spark, base).relation_dict, root)
 
 

@@ -6,6 +6,9 @@ column fails the read instead of silently turning into nulls.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,19 +56,28 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFr
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_location(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+# Where input tables lie: a folder that holds NAME.parquet for each, or a path for each name.
+Location = str | Mapping[str, str]
+
+
+def table_location(base: Location, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet" if isinstance(base, str) else base[name]
+
+
+def location_key(base: Location) -> str:
+    """A short name for a set of inputs, to keep what was made from them apart from the rest."""
+    return hashlib.sha1((base if isinstance(base, str) else repr(sorted(base.items()))).encode()).hexdigest()[:12]
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input table from folder ``base`` with its declared schema."""
+def read_table(spark: SparkSession, base: Location, name: str) -> DataFrame:
+    """Read one input table from ``base`` with its declared schema."""
     return conform(spark.read.parquet(table_location(base, name)), SCHEMAS[name], name)
 
 
 class Tables:
-    """Lazy access to the input tables of one data folder."""
+    """Lazy access to a set of input tables."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: Location):
         self.spark = spark
         self.base = base
 
