@@ -29,6 +29,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "baseline_guesses": T.StructType([
         T.StructField("line_no", L), T.StructField("head", S), T.StructField("relation", S), T.StructField("tail", S),
     ]),
+    "feed_guesses": T.StructType([
+        T.StructField("guess_id", L), T.StructField("head", S), T.StructField("relation", S), T.StructField("tail", S),
+    ]),
     "train_history": T.StructType([
         T.StructField("run_id", L), T.StructField("model", S), T.StructField("domain", S), T.StructField("round", I),
         T.StructField("split", S), T.StructField("metric", S), T.StructField("value", D),

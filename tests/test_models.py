@@ -3,8 +3,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from edgewise.functions.keys import PAIR_HASH_SQL
 from edgewise.operators import naive_bayes as nb
 from edgewise.plans import cascade, experiments
+from edgewise.plans.common import VALID_CTE
 from oracle import duck
 
 
@@ -77,8 +79,7 @@ def test_domain_classifier_beats_majority(spark, sf001):
     acc = sum(r["domain"] == r["predicted_domain"] for r in rows) / len(rows)
     assert acc > _majority_share([r["domain"] for r in rows])
     assert all(0.0 <= r["p_true"] <= 1.0 for r in rows)
-    log_path = cascade.coarse_paths(spark, sf001)[1]
-    logged = spark.read.parquet(log_path).where("model = 'coarse'")
+    logged = spark.read.parquet(cascade.log_path(spark, sf001)).where("model = 'coarse'")
     assert {r["split"] for r in logged.collect()} == {"train", "validation"}
 
 
@@ -99,7 +100,18 @@ def test_holdout_domains_and_cascade(spark, sf001):
 def test_cross_validation_beats_majority(spark, sf001):
     folds = experiments.cross_validate_domain_model(spark, sf001).collect()
     assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3, 4]
-    assert all(r["accuracy"] > 0.3 for r in folds)
+    hashed = duck(sf001).execute(f"""WITH {VALID_CTE} SELECT domain, count(*) AS n FROM valid GROUP BY domain, {PAIR_HASH_SQL.format(h='head', t='tail')} % 5
+                                     ORDER BY n DESC LIMIT 1""").fetchone()[1]
+    assert all(r["accuracy"] > hashed / r["n_test"] for r in folds)
+
+
+def test_tokens_of_one_fold_are_unknown_to_its_model(spark):
+    # Made-up descriptions: "rare" describes only an entity whose pairs all lie in fold 1.
+    texts = spark.createDataFrame([("a", "red sky"), ("b", "red sea"), ("c", "rare sea")], "entity string, text string")
+    pairs = spark.createDataFrame([("a", "b", 0), ("b", "a", 1), ("c", "b", 1)], "head string, tail string, fold int")
+    feats, sizes = experiments.fold_features(texts, pairs, 3)
+    assert {(r["token"], r["unknown_to"]) for r in feats.collect()} == {("red", None), ("sky", None), ("sea", None), ("rare", "1")}
+    assert sizes == {"0": 4, "1": 3, "2": 4}
 
 
 def test_reload_scores_identically(spark, sf0001):
