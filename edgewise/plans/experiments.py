@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from edgewise.functions.keys import pair_hash, fold_of
 from edgewise.functions.text import tokenize
 from edgewise.operators import naive_bayes as nb
+from edgewise.operators import triples as tr
+from edgewise.operators.graph import expected_relations
 from edgewise.plans import cascade as cs
 from edgewise.plans.common import load
 from edgewise.session import fresh_path, table_path
@@ -220,23 +222,15 @@ def model_reload_check(spark: SparkSession, base: str) -> DataFrame:
 # --- graph-driven classification ----------------------------------------------------------
 
 def classify_from_graph(spark: SparkSession, base: str) -> DataFrame:
-    """Predict a test triple's relation from the directed relations around its two entities.
+    """Predict a test triple's relation from the training edges around its two entities; no text is used.
 
-    Features of an entity are the 'out:' and 'in:' tagged relations of its
-    training edges, present or absent, reduced per entity, so a hub
-    contributes one small row set however many edges it has. No text is used.
+    The edges that leave the head decide; where it has none, those that reach the tail; without
+    either, the most frequent relation. Expectations are formed once for each entity.
     """
     lab = cs.labelled(spark, base)
-    train = lab.where(F.col("split") == "train")
-    feats = (train.select(F.col("head").alias("entity"), F.concat(F.lit("out:"), "relation").alias("token"))
-             .unionByName(train.select(F.col("tail").alias("entity"), F.concat(F.lit("in:"), "relation").alias("token")))
-             .distinct().withColumn("tf", F.lit(1).cast("long"))).checkpoint(eager=True)
-    size = feats.select("token").distinct().count()
-    ex = lab.select(F.col("edge_id").alias("qid"), F.lit("*").alias("group"), F.col("relation").alias("label"),
-                    "head", "tail", "split")
-    tr_ex = ex.where(F.col("split") == "train")
-    model = nb.build(nb.feature_counts(tr_ex, feats), nb.class_rows(tr_ex), size)
-    test = ex.where(F.col("split") == "test")
-    scored = nb.score(model, test, feats)
-    return scored.select(F.col("qid").alias("edge_id"), F.col("label").alias("relation"),
-                         F.col("predicted").alias("predicted_relation"))
+    edges = tr.distinct_edges(lab.where(F.col("split") == "train")).checkpoint(eager=True)
+    expected = expected_relations(edges).checkpoint(eager=True)
+    by = lambda side, entity: expected.where(F.col("side") == side).select(F.col("entity").alias(entity), F.col("relation").alias(f"by_{entity}"))
+    default = edges.groupBy("relation").count().orderBy(F.desc("count"), "relation").select("relation").first()
+    test = lab.where(F.col("split") == "test").join(by("out", "head"), "head", "left").join(by("in", "tail"), "tail", "left")
+    return test.select("edge_id", "relation", F.coalesce("by_head", "by_tail", F.lit(default and default[0])).alias("predicted_relation"))

@@ -1,10 +1,12 @@
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from edgewise.functions.keys import PAIR_HASH_SQL
 from edgewise.operators import naive_bayes as nb
+from edgewise.operators.graph import expected_relations
 from edgewise.plans import cascade, experiments
 from edgewise.plans.common import VALID_CTE
 from oracle import duck
@@ -122,7 +124,29 @@ def test_reload_scores_identically(spark, sf0001):
 def test_graph_classifier_beats_majority(spark, sf001):
     rows = experiments.classify_from_graph(spark, sf001).collect()
     acc = sum(r["relation"] == r["predicted_relation"] for r in rows) / len(rows)
-    assert acc > _majority_share([r["relation"] for r in rows])
+    assert acc > 2 * _majority_share([r["relation"] for r in rows])
+
+
+def test_expected_relations_match_brute_force(spark):
+    # Made-up edges; every relation is compared for every entity.
+    rng = random.Random(3)
+    relations = [f"/d{i % 4}/r{i}/x" for i in range(11)]
+    edges = sorted({(f"e{rng.randint(0, 9)}", relations[min(10, int(rng.expovariate(0.3)))], f"e{rng.randint(0, 30)}") for _ in range(150)})
+    total, domain = Counter(r for _, r, _ in edges), lambda r: r.split("/")[1]
+    domains = Counter(domain(r) for _, r, _ in edges)
+    own = {}
+    for h, r, t in edges:
+        own.setdefault((h, "out"), Counter())[r] += 1
+        own.setdefault((t, "in"), Counter())[r] += 1
+
+    def score(c, r):
+        near = sum(n for other, n in c.items() if domain(other) == domain(r))
+        suggested = (near + 3 * domains[domain(r)] / len(edges)) / (c.total() + 3) * total[r] / domains[domain(r)]
+        return round((c[r] + 100 * suggested) / (c.total() + 100), 12)
+
+    wanted = {key: min(total, key=lambda r: (-score(c, r), r)) for key, c in own.items()}
+    got = expected_relations(spark.createDataFrame(edges, "head string, relation string, tail string")).collect()
+    assert {(r["entity"], r["side"]): r["relation"] for r in got} == wanted
 
 
 def test_incremental_training_resumes(spark, odd):
