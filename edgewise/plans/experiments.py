@@ -12,10 +12,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.functions.keys import pair_hash, fold_of
+from edgewise.functions.keys import SEED, TEST_BELOW, fold_of, pair_hash
 from edgewise.functions.text import tokenize
 from edgewise.operators import naive_bayes as nb
 from edgewise.operators import triples as tr
@@ -54,8 +54,8 @@ def fold_features(texts: DataFrame, examples: DataFrame, k: int) -> tuple[DataFr
     return feats, {str(f): sum(counts.values()) - counts.get(str(f), 0) for f in range(k)}
 
 
-def cross_validate_domain_model(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
-    """Five-fold cross-validation of the domain classifier over pairs.
+def scored_by_other_folds(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
+    """Every valid triple (edge_id, label, group) scored once, by the domain model of the folds that its pair is not in.
 
     Counts are taken once per fold; the model of fold f is the total minus
     fold f, so all k models come from one aggregation. So do their
@@ -72,13 +72,53 @@ def cross_validate_domain_model(spark: SparkSession, base: str, k: int = FOLDS)
     counts = _leave_one_out(per_counts, ["label", "side", "token"], "n", k)
     rows = _leave_one_out(per_rows, ["label"], "rows", k)
     model = nb.build(counts, rows, sizes)
-    queries = ex.select(F.col("fold").cast("string").alias("group"), "label", "head", "tail")
-    m = nb.metrics(nb.score(model, queries, feats), ["group"])
-    n_all = ex.count()
+    queries = ex.select(F.col("fold").cast("string").alias("group"), "label", "head", "tail", "edge_id")
+    return nb.score(model, queries, feats)
+
+
+def cross_validate_domain_model(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
+    """Accuracy and loss of the domain classifier on each fold, learned from the other folds."""
+    m = nb.metrics(scored_by_other_folds(spark, base, k), ["group"]).checkpoint(eager=True)
+    n_all = m.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return m.select(F.col("group").cast("int").alias("fold"), (F.lit(n_all) - F.col("n")).alias("n_train"),
                     F.col("n").alias("n_test"), "accuracy", "loss")
 
 
+def find_mislabelled_triples(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid triple with the domain that models which never saw it expect, and whether its own is suspect.
+
+    A triple is suspect when the models expect another domain at least as surely as they do, on
+    average, for triples that have that domain. Suspects are also written to the review table.
+    """
+    scored = scored_by_other_folds(spark, base).select("edge_id", F.col("label").alias("domain"), nb.p_of("label").alias("p_domain"),
+                                                       F.col("predicted").alias("predicted_domain"), F.col("p_max").alias("p_predicted")).checkpoint(eager=True)
+    usual = scored.groupBy(F.col("domain").alias("_d")).agg(F.avg("p_domain").alias("usual"))
+    judged = scored.join(usual, scored["predicted_domain"] == usual["_d"], "left")
+    suspect = (F.col("predicted_domain") != F.col("domain")) & (F.col("p_predicted") >= F.col("usual"))
+    result = judged.select(*scored.columns, F.coalesce(suspect, F.lit(False)).alias("suspect"))
+    VersionedTable(spark, table_path(spark, f"suspect_triples-{location_key(base)}")).commit(result.where("suspect"))
+    return result
+
+
+def new_entity_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of the domain classifier on test triples by whether it has seen their entities.
+
+    About a fifth of the entities, chosen by a hash, count as new: the model learns from no triple that has one.
+    """
+    def is_new(entity: str) -> Column:
+        return F.conv(F.substring(F.md5(F.concat(F.lit(f"{SEED}|"), F.col(entity))), 1, 8), 16, 10).cast("long") < TEST_BELOW
+
+    lab = cs.coarse_examples(spark, base).withColumns({"head_new": is_new("head"), "tail_new": is_new("tail")}).checkpoint(eager=True)
+    train = lab.where("split = 'train' AND NOT head_new AND NOT tail_new")
+    feats, size = _sized_features(load(spark, base).entity_text_short, train)
+    model = nb.build(nb.feature_counts(train, feats), nb.class_rows(train), size)
+    scored = nb.score(model, lab.where("split = 'test'"), feats)
+    right = F.count_if(F.col("predicted") == F.col("label"))
+    per = scored.groupBy("head_new", "tail_new", "label").agg(F.count("*").alias("n"), right.alias("right"))
+    return per.groupBy("head_new", "tail_new").agg(F.sum("n").alias("n_test"), (F.max("n") / F.sum("n")).alias("majority_share"),
+                                                   (F.sum("right") / F.sum("n")).alias("accuracy"))
+
+
 def _sized_features(texts: DataFrame, train_pairs: DataFrame) -> tuple[DataFrame, int]:
     feats, vocabulary = cs.text_features(texts, train_pairs)
     return feats, vocabulary.count()

@@ -107,6 +107,22 @@ def test_cross_validation_beats_majority(spark, sf001):
     assert all(r["accuracy"] > hashed / r["n_test"] for r in folds)
 
 
+def test_suspects_are_rare_and_surely_elsewhere(spark, sf001):
+    rows = experiments.find_mislabelled_triples(spark, sf001).collect()
+    assert len({r["edge_id"] for r in rows}) == len(rows) and all(0 <= r["p_domain"] <= r["p_predicted"] <= 1 for r in rows)
+    usual = {}
+    for r in rows:
+        usual.setdefault(r["domain"], []).append(r["p_domain"])
+    usual = {d: sum(p) / len(p) for d, p in usual.items()}
+    clear = [r for r in rows if abs(r["p_predicted"] - usual[r["predicted_domain"]]) > 1e-9]
+    assert all(r["suspect"] == (r["predicted_domain"] != r["domain"] and r["p_predicted"] > usual[r["predicted_domain"]]) for r in clear)
+
+
+def test_new_entities_are_told_apart(spark, sf001):
+    rows = {(r["head_new"], r["tail_new"]): r for r in experiments.new_entity_accuracy(spark, sf001).collect()}
+    assert len(rows) == 4 and all(r["accuracy"] > r["majority_share"] for r in rows.values() if r["n_test"] >= 1000)
+
+
 def test_tokens_of_one_fold_are_unknown_to_its_model(spark):
     # Made-up descriptions: "rare" describes only an entity whose pairs all lie in fold 1.
     texts = spark.createDataFrame([("a", "red sky"), ("b", "red sea"), ("c", "rare sea")], "entity string, text string")
