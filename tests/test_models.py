@@ -107,7 +107,7 @@ def test_cross_validation_beats_majority(spark, sf001):
     assert all(r["accuracy"] > hashed / r["n_test"] for r in folds)
 
 
-def test_suspects_are_rare_and_surely_elsewhere(spark, sf001):
+def test_suspects_are_surely_elsewhere(spark, sf001):
     rows = experiments.find_mislabelled_triples(spark, sf001).collect()
     assert len({r["edge_id"] for r in rows}) == len(rows) and all(0 <= r["p_domain"] <= r["p_predicted"] <= 1 for r in rows)
     usual = {}
