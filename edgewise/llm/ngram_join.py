@@ -13,8 +13,9 @@ all three filters before its sets are compared.
 3. Every other pair that passes the filters is compared if its documents are not
    yet in one group. So a group of copies costs as many comparisons as it has
    members, not pairs, and no link between two groups is lost. N-grams that only
-   one document has count against a pair before it is formed, so a group of texts
-   that are alike but not similar enough yields few pairs.
+   one document has count against a pair before it is formed, and so do the n-grams
+   in which two sets differ by their parity bits, so a group of texts that are alike
+   but not similar enough yields few pairs.
 
 Defined cases: a null text or one without words has an empty set and links with
 nothing; a text with fewer than ``n`` words has one token, the whole sequence; rows
@@ -39,6 +40,7 @@ from edgewise.session import fresh_path
 
 ORDERS = 3
 BYTES_PER_WORD = 8
+PARITY_WORDS = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +60,20 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndar
     return hashes[fresh], rows[fresh]
 
 
+def parity_bits(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """``PARITY_WORDS`` words of 64 bits for each row, in which every hash of its set flips one bit.
+
+    What two sets share flips the same bits in both, so they differ in at least as many hashes as bits.
+    """
+    place = mixed(hashes) % np.uint64(64 * PARITY_WORDS)
+    bits = np.zeros(n_rows * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(bits, rows * PARITY_WORDS + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return bits.reshape(n_rows, PARITY_WORDS)
+
+
 def document_sets(docs: DataFrame, doc_id: str, text: str, n: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, n_shingles, node (a hash of the set, null if empty), and its
-    shingles, unless too many of them occur nowhere else for any similar document to exist."""
+    """One row per document: doc_id, n_shingles, node (a hash of the set, null if empty), its parity
+    bits and its shingles, unless too many of them occur nowhere else for any similar document to exist."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def features(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -84,12 +97,14 @@ def document_sets(docs: DataFrame, doc_id: str, text: str, n: int, percent: int)
                 held = alive[rows]
                 edges = np.append(0, np.cumsum(np.where(alive, size, 0))).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(hashes[held].astype(np.int64)), mask=pa.array(~alive))
+                parity = pa.FixedSizeListArray.from_arrays(
+                    pa.array(parity_bits(hashes, rows, chunk.num_rows).view(np.int64).ravel()), PARITY_WORDS).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [chunk.column("doc_id"), pa.array(size), pa.array(node, mask=size == 0), sets],
-                    ["doc_id", "n_shingles", "node", "shingles"])
+                    [chunk.column("doc_id"), pa.array(size), pa.array(node, mask=size == 0), parity, sets],
+                    ["doc_id", "n_shingles", "node", "parity", "shingles"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, shingles array<long>")
+    return texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, parity array<long>, shingles array<long>")
 
 
 def prefix_tokens(nodes: DataFrame, percent: int) -> DataFrame:
@@ -126,6 +141,11 @@ def comparable(a: str, b: str, percent: int) -> Column:
             & may_differ(F.col(f"{a}alone") + F.col(f"{b}alone"), F.col(f"{a}size") + F.col(f"{b}size"), percent))
 
 
+def parity_difference(a: str, b: str) -> Column:
+    """In how many parity bits two nodes differ: at most the number of tokens that one of them has alone."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least the wanted similarity."""
     sets = lambda side: nodes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), F.col("shingles").alias(f"{side}_set"))
@@ -145,7 +165,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
 
     documents = written(document_sets(docs, doc_id, text, n, percent), "shingle-sets")
     nodes = written(documents.where("shingles IS NOT NULL").groupBy("node")
-                    .agg(F.first("n_shingles").alias("size"), F.first("shingles").alias("shingles")), "shingle-nodes")
+                    .agg(F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in ("parity", "shingles"))), "shingle-nodes")
     tokens = written(prefix_tokens(nodes, percent), "shingle-prefixes")
 
     in_list = Window.partitionBy("token").orderBy(F.desc("common"), "node")
@@ -159,17 +179,18 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     groups = connected_components(links)
 
     # Of two similar nodes, one at least has few enough tokens alone to allow as many on the other side.
-    columns = ["node", "size", "alone", "orders", "component", "central"]
+    columns = ["node", "size", "alone", "orders", "component", "central", "parity"]
     member = (tokens.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
               .withColumn("central", may_differ(F.col("alone"), F.col("size"), percent))
               .withColumn("lowest", F.min("component").over(Window.partitionBy("token")))
               .withColumn("highest", F.max("component").over(Window.partitionBy("token")))
-              .where("lowest != highest").select("token", *columns))
+              .where("lowest != highest").join(nodes.select("node", "parity"), "node").select("token", *columns))
     other = member.select("token", *(F.col(c).alias(f"other_{c}") for c in columns))
     shared_orders = F.col("orders").bitwiseAND(F.col("other_orders"))
     once = (F.col("component") < F.col("other_component")) | (~F.col("other_central") & (F.col("component") != F.col("other_component")))
+    few_apart = may_differ(parity_difference("parity", "other_parity"), F.col("size") + F.col("other_size"), percent)
     left_over = (member.where("central").join(other, "token")
-                 .where(once & (shared_orders > 0) & comparable("", "other_", percent))
+                 .where(once & (shared_orders > 0) & comparable("", "other_", percent) & few_apart)
                  .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
                  .agg(F.bit_or(shared_orders).alias("orders")).where(F.col("orders") == (1 << ORDERS) - 1)
                  .join(neighbours, ["a", "b"], "left_anti"))
