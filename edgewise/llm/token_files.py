@@ -15,25 +15,28 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edgewise.llm.textblocks import packed, unpacked
+from edgewise.llm.textblocks import packed, text_chunks, unpacked
 from edgewise.session import fresh_path
 
 CODE_BITS = 20
 SEGMENT = 256
 BLOCK_TOKENS = 1 << 20
 END_ID = 0
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 19
 RUN_PIECES = 1000
+ENCODED_BYTES = 4 << 20
 BLOCK = "part int, block int, n_tokens long, doc_ids binary, missing binary, lengths binary, offsets binary, bits binary"
 
 
@@ -43,72 +46,92 @@ class CachedEncoder:
     A byte-level tokenizer starts a new piece at a space that stands between two other
     characters, so a text's ids are those of its pieces, one after another. A piece that
     begins or ends with white space may join with its neighbour: its text is encoded whole.
+
+    ``known`` numbers the pieces; ``sizes`` says how many of the ids in ``pool`` each one has
+    (none for a piece that can't stand alone). Only the first ``CACHED_PIECES`` are kept for good.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         splitter = json.loads(definition).get("pre_tokenizer") or {}
         self.splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-        self.known: dict[str, list[int] | None] = {}
+        self.known: dict[str, int] = {}
+        self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.uint32)
         # A byte-level vocabulary writes each byte as one character.
         self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.width[number] = len(token)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, fresh: set[str]) -> None:
+    def learn(self, fresh: Iterable[str]) -> None:
         """Encode new pieces: those after a space in long runs, which are then cut apart by their bytes."""
-        spaced, single = [], []
+        joining, single, spaced = [], [], []
         for piece in fresh:
             body = piece.removeprefix(" ")
             if not body or body[0].isspace() or body[-1].isspace():
-                self.known[piece] = None
+                joining.append(piece)
             else:
                 (spaced if piece[0] == " " else single).append(piece)
-        self.known.update(zip(single, self.encode(single), strict=True))
-        runs = ["".join(spaced[i:i + RUN_PIECES]) for i in range(0, len(spaced), RUN_PIECES)]
-        ids = list(chain.from_iterable(self.encode(runs)))
-        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(p.encode()) for p in spaced])) + 1 if spaced else []
-        start = 0
-        for piece, end in zip(spaced, ends, strict=True):
-            self.known[piece] = ids[start:end]
-            start = end
-
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        if not self.splits:
-            return self.encode(texts)
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        known, pieces = self.known, []
-        for text in texts:
-            first, *rest = text.split(" ")
-            pieces.append([first, *map(" ".__add__, rest)])
-        self.learn({p for own in pieces for p in own if p not in known})
-        out, whole = [], []
-        for place, own in enumerate(pieces):
-            found = [known[p] for p in own]
-            if None in found:
-                whole.append(place)
-            out.append(list(chain.from_iterable(found)) if None not in found else [])
-        for place, ids in zip(whole, self.encode([texts[i] for i in whole]), strict=True):
-            out[place] = ids
+        alone = self.encode(single)
+        runs = self.encode(["".join(spaced[i:i + RUN_PIECES]) for i in range(0, len(spaced), RUN_PIECES)])
+        ids = np.concatenate([self.pool[:0], *runs])
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(p.encode()) for p in spaced])) + 1
+        self.sizes = np.concatenate([self.sizes, np.zeros(len(joining), np.int64), np.array([len(x) for x in alone], np.int64),
+                                     np.diff(ends, prepend=0)])
+        self.pool = np.concatenate([self.pool, *alone, ids])
+        self.known.update(zip(chain(joining, single, spaced), count(len(self.known))))
+
+    def forget(self) -> None:
+        """Drop the pieces learned after the first ``CACHED_PIECES``, which hold the most frequent ones."""
+        for piece in list(islice(self.known, CACHED_PIECES, None)):
+            del self.known[piece]
+        self.sizes = self.sizes[:CACHED_PIECES]
+        self.pool = self.pool[:self.sizes.sum()]
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        if not self.splits or not len(texts):
+            return self.encode(texts.to_pylist())
+        self.forget()
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        pieces = [" " + word for word in words.dictionary.to_pylist()]
+        counts = split.value_lengths().to_numpy()
+        first = np.cumsum(counts) - counts
+        place = words.indices.to_numpy().copy()
+        place[first] = len(pieces) + np.arange(len(texts))  # no space stands before a text's first piece
+        pieces += pc.list_element(split, 0).to_pylist()
+        self.learn(dict.fromkeys(piece for piece in pieces if piece not in self.known))
+
+        number = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[place]
+        size = self.sizes[number]
+        start = (np.cumsum(self.sizes) - self.sizes)[number]
+        found = self.pool[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+        out = np.split(found, np.cumsum(np.add.reduceat(size, first))[:-1])
+        whole = np.flatnonzero(np.minimum.reduceat(size, first) == 0)
+        for at, ids in zip(whole, self.encode(texts.take(pa.array(whole)).to_pylist()), strict=True):
+            out[at] = ids
         return out
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> CachedEncoder:
+    """The encoder of this Python process, which keeps its pieces from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
+    return CachedEncoder(definition)
+
+
 def token_ids(docs: DataFrame, definition: str, doc_id: str, text: str) -> DataFrame:
     """One row per document: doc_id, n (ids, with the end id) and its ids as bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        encoder = CachedEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [np.array([*own, END_ID], kind) for own in encoder.ids([t or "" for t in part.column("text").to_pylist()])]
+            for part, _, _ in text_chunks(batch, limit=ENCODED_BYTES):
+                ids = [np.append(own, END_ID).astype(kind) for own in encoder.ids(pc.fill_null(part.column("text"), ""))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "n", "ids"])
