@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm.learning import sigmoid
+from edgewise.llm.learning import FITTED_BYTES, sigmoid
 from edgewise.llm.textblocks import mixed, row_bounds, text_chunks, tokens
 
 SLOTS = 1 << 16
@@ -47,7 +47,7 @@ def word_vectors(texts: pa.Array) -> np.ndarray:
     """Each slot's own index vector plus those of the neighbours it has in ``texts``."""
     index = index_vectors()
     vectors = index.copy()
-    for _, data, offsets in text_chunks(pa.record_batch([texts], ["text"])):
+    for _, data, offsets in text_chunks(pa.record_batch([texts], ["text"]), limit=FITTED_BYTES):
         hashes, _, _, rows = tokens(data, offsets)
         slots = (hashes % np.uint64(SLOTS)).astype(np.int64)
         for gap in NEIGHBOURS:

@@ -8,17 +8,22 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
+from edgewise.llm import token_files
 from edgewise.llm.components import connected_components
 from edgewise.llm.decontaminate import benchmark_matches
 from edgewise.llm.learning import labelled_sample
 from edgewise.llm.mixing import mix_sources, plan_mix, word_count
-from edgewise.llm.ngram_join import join_similar
+from edgewise.llm.ngram_join import PARITY_WORDS, join_similar, parity_bits
 from edgewise.llm.quality import fit_quality, quality_score
 from edgewise.llm.search import similar_documents
 from edgewise.llm.substring_dedup import remove_repeated_windows
 from edgewise.llm.suffix_dedup import remove_repeated_strings, suffix_order
-from edgewise.llm.token_files import CODE_BITS, canonical_codes, code_lengths, coded, decoded, decoding_table
+from edgewise.llm.token_files import (CODE_BITS, CachedEncoder, canonical_codes, code_lengths, coded, decoded, decoding_table, read_tokens,
+                                     write_tokens)
 from edgewise.llm.toxicity import fit_toxicity, toxicity
 from edgewise.llm.url_rules import ALLOW, BLOCK, judge_pages
 
@@ -117,6 +122,17 @@ def test_near_copies_match_brute_force(docs, rows, none):
     assert join_similar(none).count() == 0
 
 
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    pool = np.unique(rng.integers(0, 1 << 63, 4000).astype(np.uint64))
+    for size in (1, 30, 700, 3000):
+        left, right = (np.sort(rng.choice(pool, size, replace=False)) for _ in range(2))
+        bits = parity_bits(np.append(left, right), np.repeat([0, 2], size), 3)
+        assert bits.shape == (3, PARITY_WORDS) and not bits[1].any()
+        assert int(np.bitwise_count(bits[0] ^ bits[2]).sum()) <= len(np.setxor1d(left, right))
+        assert (parity_bits(left, np.zeros(size, int), 1) == bits[:1]).all()
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.sql("SELECT 900L, 901L"))
     assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(200)} | {(900, 900), (901, 900)}
@@ -172,6 +188,36 @@ def test_codes_round_trip():
     assert (decoded(b"".join(bits), places, n, lengths, decoding_table(lengths)) == ids).all()
 
 
+def byte_tokenizer() -> str:
+    """A byte-level tokenizer with a few merges, made up for the tests."""
+    letters = sorted(ByteLevel.alphabet())
+    merges = [("a", "b"), ("Ġ", "a"), ("Ġ", "ab"), ("ab", "c"), ("Ċ", "Ċ"), ("Ġ", "Ġ")]
+    vocabulary = {token: i for i, token in enumerate(["<end>", *letters, *("".join(m) for m in merges)])}
+    tokenizer = Tokenizer(BPE(vocabulary, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    return tokenizer.to_str()
+
+
+def test_token_files_hold_the_ids_of_the_plain_tokenizer(spark, docs, rows, none, tmp_path, monkeypatch):
+    plain = Tokenizer.from_str(definition := byte_tokenizer())
+    odd = ["  ab  abc ", "ab\n abc\n\n ab", " ", "it's ab's 12ab", "ab \u0085 ab", "日本 ab"]
+    encoder = CachedEncoder(definition)
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 5)
+    for _ in range(3):  # pieces are remembered, and dropped above the limit
+        texts = [r[1] or "" for r in rows] + odd
+        assert [x.tolist() for x in encoder.ids(pa.array(texts))] == [plain.encode(t).ids for t in texts]
+
+    write_tokens(docs, definition, path := f"{tmp_path}/tokens")
+    got = read_tokens(spark, path).orderBy("start").collect()
+    wanted = Counter((r[0], tuple([*plain.encode(r[1] or "").ids, 0])) for r in rows)
+    assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in got) == wanted
+    assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
+    ids = [r.doc_id for r in got]
+    assert ids[0] is None and ids[1:] == sorted(ids[1:])
+    write_tokens(none, definition, path := f"{tmp_path}/none")
+    assert read_tokens(spark, path).count() == 0
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "which of these rivers flows through the largest number of invented countries before the sea"
     spoilt = item.replace("largest", "lagest").replace("before", "befores").upper()
