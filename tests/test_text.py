@@ -76,3 +76,8 @@ def test_encoding_decodes_to_known_tokens(spark, sf0001):
     for r in rows:
         known = [t for t in (r["t"] or []) if t in set(ids.values())]
         assert [ids[i] for i in r["ids"]] == known
+
+
+def test_pairs_meet_their_texts_once(spark, sf0001):
+    plan = text.join_short_long_examples(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
