@@ -81,3 +81,9 @@ def test_encoding_decodes_to_known_tokens(spark, sf0001):
 def test_pairs_meet_their_texts_once(spark, sf0001):
     plan = text.join_short_long_examples(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 2
+
+
+def test_written_examples_keep_a_head_together(spark, sf0001):
+    rows = text.prepare_long_examples(spark, sf0001).select(F.input_file_name().alias("file"), "head").collect()
+    runs = [r for i, r in enumerate(rows) if i == 0 or r != rows[i - 1]]
+    assert len(runs) == len(set(runs)) < len(rows)
