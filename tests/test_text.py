@@ -87,3 +87,9 @@ def test_written_examples_keep_a_head_together(spark, sf0001):
     rows = text.prepare_long_examples(spark, sf0001).select(F.input_file_name().alias("file"), "head").collect()
     runs = [r for i, r in enumerate(rows) if i == 0 or r != rows[i - 1]]
     assert len(runs) == len(set(runs)) < len(rows)
+
+
+def test_domains_are_counted_without_texts(spark, sf0001):
+    from edgewise.operators.examples import domain_indexes
+    plan = domain_indexes(text._triples(spark, sf0001), text.load(spark, sf0001).text("short"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "text:string" not in plan
