@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.text import tokenize
 
 ALPHA = 1.0
+BROADCAST_BYTES = 128 << 20
 
 
 @dataclass
@@ -102,6 +103,7 @@ def build(counts: DataFrame, rows: DataFrame, vocabulary_size: int | dict[str, i
         v = F.try_element_at(sizes, F.col("group"))
     else:
         v = 2 * max(vocabulary_size, 1)
+    counts = counts.checkpoint(eager=True)  # both tables of the model come from them
     totals = counts.groupBy("group", "label").agg(F.sum("n").alias("nc"))
     per_group = rows.groupBy("group").agg(F.sum("rows").alias("rg"), F.count("*").alias("k"))
     classes = (rows.join(per_group, "group").join(totals, ["group", "label"], "left")
@@ -130,37 +132,46 @@ def class_table(model: Model) -> DataFrame:
                       F.size("_c").alias("k"), "temp")
 
 
+def token_weights(model: Model, classes: DataFrame) -> tuple[DataFrame, int]:
+    """(group, side, token, ws: weights aligned to the group's labels), and the length of the longest ``ws``.
+
+    Broadcast while it stays under ``BROADCAST_BYTES``; a larger vocabulary meets the texts by a shuffled join.
+    """
+    idx = F.broadcast(classes.select("group", "k", F.posexplode("labels").alias("i", "label")))
+    own = model.features.join(idx, ["group", "label"]).groupBy("group", "side", "token").agg(
+        F.map_from_entries(F.collect_list(F.struct("i", "w"))).alias("m"), F.first("k").alias("k"))
+    dense = own.select("group", "side", "token", F.transform(
+        F.sequence(F.lit(0), F.col("k") - 1), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0))).alias("ws")).checkpoint(eager=True)
+    size = dense.agg(F.count("*"), F.max(F.size("ws"))).first()
+    longest = size[1] or 0
+    return (F.broadcast(dense) if size[0] * (longest * 8 + 100) <= BROADCAST_BYTES else dense), longest
+
+
 def entity_partials(model: Model, needed: DataFrame, entity_features: DataFrame, classes: DataFrame) -> DataFrame:
     """(entity, side, group, dense partial scores aligned to the group's labels, known token count L).
 
-    ``needed``: distinct (entity, side, group). Common tokens make the token
-    join skewed; adaptive execution splits those partitions. Each final group
-    is one entity and side, holding at most one entry per class; the dense
-    array is built once per entity, never per pair. Features may name in
-    ``unknown_to`` a group whose vocabulary lacks the token.
+    ``needed``: distinct (entity, side, group). An entity's tokens stay together: their weights come to them,
+    and the class scores are added up where they are. Features may name in ``unknown_to`` a group whose
+    vocabulary lacks the token.
     """
-    idx = F.broadcast(classes.select("group", F.posexplode("labels").alias("i", "label")))
+    weights, k = token_weights(model, classes)
     toks = needed.join(entity_features, "entity")
     if "unknown_to" in entity_features.columns:
         toks = toks.where(~F.col("unknown_to").eqNullSafe(F.col("group")))
-    lengths = toks.groupBy("entity", "side", "group").agg(F.sum("tf").alias("L"))
-    contrib = (toks.join(model.features, ["group", "side", "token"]).join(idx, ["group", "label"])
-               .groupBy("entity", "side", "group", "i").agg(F.sum(F.col("tf") * F.col("w")).alias("s")))
-    sparse = contrib.groupBy("entity", "side", "group").agg(F.map_from_entries(F.collect_list(F.struct("i", "s"))).alias("m"))
-    dense = (sparse.join(F.broadcast(classes.select("group", "k")), "group")
-             .select("entity", "side", "group",
-                     F.transform(F.sequence(F.lit(0), F.col("k") - 1),
-                                 lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0))).alias("v")))
-    return lengths.join(dense, ["entity", "side", "group"], "left")
+    sums = [F.sum(F.col("tf") * F.coalesce(F.get("ws", F.lit(i)), F.lit(0.0))) for i in range(k)]
+    summed = toks.join(weights, ["group", "side", "token"], "left").groupBy("entity", "side", "group").agg(
+        F.sum("tf").alias("L"), F.array(*sums).cast("array<double>").alias("v"))
+    return summed.select("entity", "side", "group", "v", "L")
 
 
 def score_components(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataFrame:
     """Per query: the group's labels, its priors and temperature, and the likelihood part of each class score.
 
     The log score of class c is prior_c + temp * lik_c, where lik_c is the
-    token part (head and tail partial scores plus the length term).
+    token part (head and tail partial scores plus the length term). Queries meet the
+    class table last, so that it does not travel with them.
     """
-    classes = class_table(model)
+    classes = class_table(model).checkpoint(eager=True)
     needed = (queries.select(F.col("head").alias("entity"), F.lit("h").alias("side"), "group")
               .unionByName(queries.select(F.col("tail").alias("entity"), F.lit("t").alias("side"), "group"))
               .where(F.col("entity").isNotNull()).distinct())
@@ -169,11 +180,12 @@ def score_components(model: Model, queries: DataFrame, entity_features: DataFram
                                                    F.col("v").alias("hv"), F.col("L").alias("hl"))
     tp = parts.where(F.col("side") == "t").select(F.col("entity").alias("tail"), "group",
                                                    F.col("v").alias("tv"), F.col("L").alias("tl"))
-    q = (queries.join(F.broadcast(classes), "group", "left")
-         .join(hp, ["head", "group"], "left").join(tp, ["tail", "group"], "left"))
+    q = (queries.join(hp, ["head", "group"], "left").join(tp, ["tail", "group"], "left")
+         .join(F.broadcast(classes), "group", "left"))
     length = F.coalesce(F.col("hl"), F.lit(0)) + F.coalesce(F.col("tl"), F.lit(0))
     zeros = F.array_repeat(F.lit(0.0), F.coalesce(F.col("k"), F.lit(0)))
-    parts_sum = F.zip_with(F.coalesce(F.col("hv"), zeros), F.coalesce(F.col("tv"), zeros), lambda a, b: a + b)
+    own = lambda v: F.coalesce(F.slice(v, F.lit(1), F.coalesce(F.col("k"), F.lit(0))), zeros)
+    parts_sum = F.zip_with(own("hv"), own("tv"), lambda a, b: a + b)
     lik = F.zip_with(F.col("norms"), parts_sum, lambda n, x: x + length * n)
     return q.select(*queries.columns, "labels", "priors", "temp", lik.alias("lik"))
 

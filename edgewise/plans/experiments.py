@@ -67,7 +67,7 @@ def scored_by_other_folds(spark: SparkSession, base: str, k: int = FOLDS) -> Dat
                     fold_of(pair_hash("head", "tail"), k).alias("fold")).withColumn("group", F.lit("*"))
     ex = ex.checkpoint(eager=True)
     feats, sizes = fold_features(load(spark, base).entity_text_short, ex, k)
-    per_counts = nb.feature_counts(ex, feats, ("fold",)).drop("group")
+    per_counts = nb.feature_counts(ex, feats, ("fold",)).drop("group").checkpoint(eager=True)
     per_rows = nb.class_rows(ex, ("fold",)).drop("group")
     counts = _leave_one_out(per_counts, ["label", "side", "token"], "n", k)
     rows = _leave_one_out(per_rows, ["label"], "rows", k)

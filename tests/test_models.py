@@ -60,6 +60,20 @@ def test_naive_bayes_matches_hand_computation(spark):
         assert got[qid]["predicted"] == labels[max(range(2), key=lambda i: (want[i], -i))]
 
 
+def test_scoring_of_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
+    # Made-up entities and tokens for the test.
+    feats = spark.createDataFrame([("e1", "red", 2), ("e1", "sky", 1), ("e2", "sea", 1), ("e3", "red", 1)], "entity string, token string, tf long")
+    pairs = spark.createDataFrame([("*", "a", "e1", "e2"), ("*", "b", "e3", "e1"), ("*", "b", "e2", None)], "group string, label string, head string, tail string")
+    model = nb.build(nb.feature_counts(pairs, feats), nb.class_rows(pairs), vocabulary_size=3)
+    plan = nb.score_components(model, pairs, feats)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "head#" not in joins[0] and "tail#" not in joins[0]  # pairs meet the class table last
+    small = {(r["head"], r["tail"]): [p["p"] for p in r["probs"]] for r in nb.score(model, pairs, feats).collect()}
+    monkeypatch.setattr(nb, "BROADCAST_BYTES", 0)
+    large = {(r["head"], r["tail"]): [p["p"] for p in r["probs"]] for r in nb.score(model, pairs, feats).collect()}
+    assert small.keys() == large.keys() and all(abs(a - b) < 1e-12 for k in small for a, b in zip(small[k], large[k]))
+
+
 def test_metrics_definitions(spark):
     df = spark.createDataFrame(
         [(0, [0.7, 0.2, 0.1]), (1, [0.6, 0.3, 0.1]), (2, [0.3, 0.3, 0.4]), (0, [0.5, 0.5, 0.0])], "label int, p array<double>")
