@@ -13,11 +13,13 @@ count of feature f in class c, the log score of class c is
     ln prior_c + sum_f x_f ln(1 + n_cf / a) + L ln(a / (N_c + a V))
 
 where L is the example's number of known tokens. Only non-zero counts enter
-the sum, and it splits into a head part and a tail part. Each entity's part is
-therefore computed once, as a small map from class to partial score, and a
-pair is scored by joining its two entities' maps: the work grows with the
-number of distinct entities, not with the number of edges, and a hub entity
-is processed once however many edges touch it.
+the sum. A pair takes the hashed tokens of its two entities along once
+(``with_tokens``); after that any number of models score it where it lies, as
+the weights of a model are sent to every task.
+
+Weights too large for that stay a table. Then the sum is split into a head part
+and a tail part, each entity's part is computed once, and a pair is scored by
+joining its two entities' parts.
 
 The fitted model is three tables, written as Parquet; they are all that scoring needs:
   vocabulary (token)
@@ -27,15 +29,22 @@ The fitted model is three tables, written as Parquet; they are all that scoring
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgewise.functions.text import tokenize
+from edgewise.session import stored
 
 ALPHA = 1.0
 BROADCAST_BYTES = 128 << 20
+SCORED_ROWS = 1024
 
 
 @dataclass
@@ -61,7 +70,7 @@ class Model:
 
 def entity_token_counts(texts: DataFrame, tokens_of) -> DataFrame:
     """(entity, token, tf) over the distinct non-null texts of each entity."""
-    distinct = texts.where(F.col("text").isNotNull()).select("entity", "text").distinct()
+    distinct = texts.where(F.col("text").isNotNull()).select("entity", "text").repartition("entity").distinct()
     return (distinct.select("entity", F.explode(tokens_of(F.col("text"))).alias("token"))
             .groupBy("entity", "token").agg(F.count("*").alias("tf")))
 
@@ -103,7 +112,7 @@ def build(counts: DataFrame, rows: DataFrame, vocabulary_size: int | dict[str, i
         v = F.try_element_at(sizes, F.col("group"))
     else:
         v = 2 * max(vocabulary_size, 1)
-    counts = counts.checkpoint(eager=True)  # both tables of the model come from them
+    counts = stored(counts)  # both tables of the model come from them
     totals = counts.groupBy("group", "label").agg(F.sum("n").alias("nc"))
     per_group = rows.groupBy("group").agg(F.sum("rows").alias("rg"), F.count("*").alias("k"))
     classes = (rows.join(per_group, "group").join(totals, ["group", "label"], "left")
@@ -190,11 +199,100 @@ def score_components(model: Model, queries: DataFrame, entity_features: DataFram
     return q.select(*queries.columns, "labels", "priors", "temp", lik.alias("lik"))
 
 
-def score_texts(model: Model, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+TOKEN_COLUMNS = ("head_tokens", "tail_tokens")
+
+
+def with_tokens(pairs: DataFrame, entity_features: DataFrame) -> DataFrame:
+    """Pairs with the hashed tokens of their entities, ``head_tokens`` and ``tail_tokens``, repeats included."""
+    repeats = F.array_repeat(F.xxhash64("token"), F.col("tf").cast("int"))
+    known = stored(entity_features.groupBy("entity").agg(F.sort_array(F.flatten(F.collect_list(repeats))).alias("tokens")))
+    out = pairs
+    for side in ("head", "tail"):
+        out = out.join(known.withColumnsRenamed({"entity": side, "tokens": f"{side}_tokens"}), side, "left")
+    return out.select(*pairs.columns, *TOKEN_COLUMNS)
+
+
+@dataclass
+class GroupWeights:
+    """A group's classes, and for each side its token weights: a row for each token and a last one for all others.
+
+    The last column tells whether the group knows the token.
+    """
+
+    labels: list[str | None]
+    priors: np.ndarray
+    norms: np.ndarray
+    temp: float
+    sides: tuple[np.ndarray, np.ndarray]
+
+    def places(self, labels: pa.Array) -> np.ndarray:
+        """The number of each label's class, -1 without one."""
+        return pc.index_in(labels, value_set=pa.array(self.labels, pa.string()), skip_nulls=True).fill_null(-1).to_numpy(zero_copy_only=False)
+
+    def likelihoods(self, keys: np.ndarray, tokens: list[pa.Array]) -> np.ndarray:
+        """The token part of each class score, for pairs given by the tokens of their heads and of their tails."""
+        total = np.zeros((len(tokens[0]), len(self.labels) + 1))
+        for weights, lists in zip(self.sides, tokens, strict=True):
+            sizes, own = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), lists.flatten().to_numpy()
+            if len(own):
+                at = np.searchsorted(keys, own)
+                at[np.append(keys, 0)[at] != own] = len(keys)
+                filled = sizes > 0
+                total[filled] += np.add.reduceat(weights[at], (np.cumsum(sizes) - sizes)[filled], axis=0)
+        return total[:, :-1] + total[:, -1:] * self.norms
+
+
+def portable_weights(model: Model, entity_features: DataFrame) -> tuple[np.ndarray, dict[str, GroupWeights]] | None:
+    """The hashed tokens of a model and the weights of its groups; None if they exceed ``BROADCAST_BYTES``."""
+    classes = stored(class_table(model))
+    groups = classes.orderBy("group").collect()
+    columns = sum(len(g["labels"]) + 1 for g in groups)
+    if model.features.select("token").distinct().count() * columns * 16 >= BROADCAST_BYTES:
+        return None
+    places = classes.select("group", F.posexplode("labels").alias("i", "label"))
+    found = (model.features.join(F.broadcast(places), ["group", "label"])
+             .select("group", (F.col("side") == "t").cast("int").alias("side"), F.xxhash64("token").alias("key"), "i", "w").toArrow())
+    key, side, i, w = (found.column(c).to_numpy() for c in ("key", "side", "i", "w"))
+    keys, at = np.unique(key, return_inverse=True)
+    group = found.column("group").to_numpy()
+    unknown = {}
+    if "unknown_to" in entity_features.columns:
+        for row in entity_features.where("unknown_to IS NOT NULL").select("unknown_to", F.xxhash64("token").alias("key")).distinct().toArrow().to_pylist():
+            unknown.setdefault(row["unknown_to"], []).append(row["key"])
+    out = {}
+    for g in groups:
+        sides = np.zeros((2, len(keys) + 1, len(g["labels"]) + 1))
+        own = group == g["group"]
+        sides[side[own], at[own], i[own]] = w[own]
+        sides[:, :, -1] = 1
+        sides[:, np.flatnonzero(np.isin(keys, unknown.get(g["group"], []))), -1] = 0
+        out[g["group"]] = GroupWeights(g["labels"], np.array(g["priors"]), np.array(g["norms"]), g["temp"], (sides[0], sides[1]))
+    return keys, out
+
+
+def _map_groups(queries: DataFrame, weights: tuple[np.ndarray, dict[str, GroupWeights]], schema: T.StructType | str,
+                judge: Callable[[pa.RecordBatch, GroupWeights | None, np.ndarray | None], pa.RecordBatch]) -> DataFrame:
+    """``judge`` of a few queries of one group at a time, with the group's weights and the queries' likelihoods."""
+    shared = queries.sparkSession.sparkContext.broadcast(weights)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, groups = shared.value
+        for batch in batches:
+            for name in batch.column("group").unique().to_pylist():
+                rows = batch.filter(pc.equal(batch.column("group"), name) if name is not None else batch.column("group").is_null())
+                own = groups.get(name)
+                for start in range(0, rows.num_rows, SCORED_ROWS):
+                    part = rows.slice(start, SCORED_ROWS)
+                    yield judge(part, own, own and own.likelihoods(keys, [part.column(c) for c in TOKEN_COLUMNS]))
+
+    return queries.mapInArrow(judged, schema)
+
+
+def score_texts(model: Model, pairs: DataFrame, texts: DataFrame, label_col: str | None = None) -> DataFrame:
     """Class probabilities of pairs from the descriptions of their entities, by the model's own vocabulary."""
     asked = pairs.select(F.explode(F.array("head", "tail")).alias("entity")).where("entity IS NOT NULL").distinct()
     known = restrict(entity_token_counts(texts.join(asked, "entity", "left_semi"), tokenize), model.vocabulary)
-    return score(model, pairs, known.checkpoint(eager=True))
+    return score(model, pairs, known, label_col)
 
 
 def _normalise(scores: Column):
@@ -208,13 +306,47 @@ def _normalise(scores: Column):
     return F.aggregate(scores, init, merge)
 
 
-def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataFrame:
-    """Class probabilities for each query (qid, group, head, tail).
+def _scored_in_place(queries: DataFrame, weights: tuple[np.ndarray, dict[str, GroupWeights]], label_col: str | None) -> DataFrame:
+    kept = [f for f in queries.schema.fields if f.name not in TOKEN_COLUMNS]
+    names = [f.name for f in kept]
+    detail = "p_true double" if label_col else "probs array<struct<label: string, p: double>>"
+    schema = T.StructType(kept + T.StructType.fromDDL(f"{detail}, predicted string, p_max double").fields)
+
+    def judge(rows: pa.RecordBatch, own: GroupWeights | None, likelihoods: np.ndarray | None) -> pa.RecordBatch:
+        n = rows.num_rows
+        if own is None:
+            found = [pa.array([0.0] * n) if label_col else pa.nulls(n, PROBS), pa.nulls(n, pa.string()), pa.nulls(n, pa.float64())]
+        else:
+            scores = own.priors + own.temp * likelihoods
+            top = scores.max(1, keepdims=True)
+            p = np.exp(scores - top)
+            total = p.sum(1, keepdims=True)
+            p /= total
+            labels = pa.array(own.labels, pa.string())
+            first = (scores >= top - 1e-12 * np.maximum(1.0, np.abs(top))).argmax(1)
+            if label_col:
+                at = own.places(rows.column(label_col))
+                detail = pa.array(np.where(at >= 0, p[np.arange(n), at], 0.0))
+            else:
+                each = pa.StructArray.from_arrays([labels.take(pa.array(np.tile(np.arange(len(labels)), n))), pa.array(p.ravel())], ["label", "p"])
+                detail = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(labels)), each)
+            found = [detail, labels.take(pa.array(first)), pa.array(1 / total[:, 0])]
+        return pa.RecordBatch.from_arrays([rows.column(c) for c in names] + found, schema.names)
+
+    return _map_groups(queries, weights, schema, judge)
+
+
+def score(model: Model, queries: DataFrame, entity_features: DataFrame, label_col: str | None = None) -> DataFrame:
+    """Class probabilities for each query (group, head, tail and others), which may carry its tokens already.
 
     Returns the query columns plus probs (array<struct<label, p>> in label
-    order), predicted (ties to the smallest label) and p_max. A group
+    order), predicted (ties to the smallest label) and p_max. With ``label_col``
+    only the probability of that column's class is returned, as p_true. A group
     without classes gives null predicted.
     """
+    if weights := portable_weights(model, entity_features):
+        return _scored_in_place(queries if TOKEN_COLUMNS[0] in queries.columns else with_tokens(queries, entity_features), weights, label_col)
+    queries = queries.drop(*TOKEN_COLUMNS)
     comp = score_components(model, queries, entity_features)
     scored = comp.withColumn("_s", F.zip_with("priors", "lik", lambda p, x: p + F.col("temp") * x))
     scored = scored.withColumn("_st", _normalise(F.col("_s")))
@@ -224,13 +356,46 @@ def score(model: Model, queries: DataFrame, entity_features: DataFrame) -> DataF
     tol = F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(st["m"]))
     first_top = F.array_position(F.transform("_s", lambda x: x >= st["m"] - tol), True)
     predicted = F.when(first_top > 0, F.element_at(F.col("labels"), first_top.cast("int")))
-    return scored.select(*queries.columns, probs.alias("probs"), predicted.alias("predicted"),
-                         F.try_divide(F.lit(1.0), st["z"]).alias("p_max"))
+    result = scored.select(*queries.columns, probs.alias("probs"), predicted.alias("predicted"),
+                           F.try_divide(F.lit(1.0), st["z"]).alias("p_max"))
+    return result.withColumn("p_true", p_of(label_col)).drop("probs") if label_col else result
 
 
+PROBS = pa.list_(pa.struct([("label", pa.string()), ("p", pa.float64())]))
 TEMPERATURES = [1.0, 0.5, 0.25, 0.1, 0.05, 0.02]
 
 
+def _joined_losses(model: Model, held_out: DataFrame, entity_features: DataFrame, label_col: str, grid: list[float]) -> DataFrame:
+    comp = score_components(model, held_out.drop(*TOKEN_COLUMNS), entity_features)
+    rows = comp.select("group", label_col, "labels", "priors", "lik",
+                       F.explode(F.array(*[F.lit(t) for t in grid])).alias("t"))
+    rows = rows.withColumn("_s", F.zip_with("priors", "lik", lambda p, x: p + F.col("t") * x))
+    rows = rows.withColumn("_st", _normalise(F.col("_s")))
+    pos = F.array_position("labels", F.col(label_col))
+    p_true = F.when(pos > 0, F.exp(F.element_at("_s", pos.cast("int")) - F.col("_st.m")) / F.col("_st.z"))
+    clipped = F.least(F.greatest(F.coalesce(p_true, F.lit(0.0)), F.lit(CLIP)), F.lit(1.0 - CLIP))
+    return rows.groupBy("group", "t").agg(F.avg(-F.log(clipped)).alias("loss"))
+
+
+def _losses_in_place(held_out: DataFrame, entity_features: DataFrame, weights: tuple[np.ndarray, dict[str, GroupWeights]],
+                     label_col: str, grid: list[float]) -> DataFrame:
+    def judge(rows: pa.RecordBatch, own: GroupWeights | None, likelihoods: np.ndarray | None) -> pa.RecordBatch:
+        n, sums = rows.num_rows, [-np.log(CLIP) * rows.num_rows] * len(grid)
+        if own is not None:
+            at = own.places(rows.column(label_col))
+            for k, t in enumerate(grid):
+                scores = own.priors + t * likelihoods
+                p = np.exp(scores - scores.max(1, keepdims=True))
+                true = np.where(at >= 0, p[np.arange(n), at] / p.sum(1), 0.0)
+                sums[k] = -np.log(np.clip(true, CLIP, 1 - CLIP)).sum()
+        group = rows.column("group")[0].as_py()
+        return pa.RecordBatch.from_arrays([pa.array([group] * len(grid), pa.string()), pa.array(grid), pa.array(sums), pa.array([n] * len(grid))], ["group", "t", "loss", "n"])
+
+    queries = held_out if TOKEN_COLUMNS[0] in held_out.columns else with_tokens(held_out, entity_features)
+    parts = _map_groups(queries.select("group", label_col, *TOKEN_COLUMNS), weights, "group string, t double, loss double, n long", judge)
+    return parts.groupBy("group", "t").agg((F.sum("loss") / F.sum("n")).alias("loss"))
+
+
 def fit_temperature(model: Model, held_out: DataFrame, entity_features: DataFrame,
                     label_col: str = "label", grid: list[float] | None = None) -> DataFrame:
     """(group, temp): per group, the grid temperature with the lowest held-out loss (largest on a tie).
@@ -240,15 +405,8 @@ def fit_temperature(model: Model, held_out: DataFrame, entity_features: DataFram
     value is evaluated in the same pass over the held-out rows.
     """
     grid = grid or TEMPERATURES
-    comp = score_components(model, held_out, entity_features)
-    rows = comp.select("group", label_col, "labels", "priors", "lik",
-                       F.explode(F.array(*[F.lit(t) for t in grid])).alias("t"))
-    rows = rows.withColumn("_s", F.zip_with("priors", "lik", lambda p, x: p + F.col("t") * x))
-    rows = rows.withColumn("_st", _normalise(F.col("_s")))
-    pos = F.array_position("labels", F.col(label_col))
-    p_true = F.when(pos > 0, F.exp(F.element_at("_s", pos.cast("int")) - F.col("_st.m")) / F.col("_st.z"))
-    clipped = F.least(F.greatest(F.coalesce(p_true, F.lit(0.0)), F.lit(CLIP)), F.lit(1.0 - CLIP))
-    losses = rows.groupBy("group", "t").agg(F.avg(-F.log(clipped)).alias("loss"))
+    weights = portable_weights(model, entity_features)
+    losses = _losses_in_place(held_out, entity_features, weights, label_col, grid) if weights else _joined_losses(model, held_out, entity_features, label_col, grid)
     best = losses.groupBy("group").agg(F.min(F.struct("loss", (-F.col("t")).alias("nt"))).alias("_b"))
     return best.select("group", (-F.col("_b.nt")).alias("temp"))
 
@@ -275,8 +433,9 @@ def metrics(scored: DataFrame, by: list[str] | None = None, label_col: str = "la
     class probability; precision: count(p > 0.5) / count(p_max > 0.5), 0 when
     the divisor is 0; recall: count(p > 0.5) / rows.
     """
-    p = F.least(F.greatest(p_of(label_col), F.lit(CLIP)), F.lit(1.0 - CLIP))
-    s = scored.withColumn("_p", p_of(label_col)).withColumn("_nll", -F.log(p))
+    true = F.col("p_true") if "p_true" in scored.columns else p_of(label_col)
+    p = F.least(F.greatest(true, F.lit(CLIP)), F.lit(1.0 - CLIP))
+    s = scored.withColumn("_p", true).withColumn("_nll", -F.log(p))
     aggs = [F.count("*").alias("n"),
             F.avg("_nll").alias("loss"),
             F.avg((F.col("predicted") == F.col(label_col)).cast("double")).alias("accuracy"),

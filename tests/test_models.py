@@ -9,6 +9,7 @@ from edgewise.operators import naive_bayes as nb
 from edgewise.operators.graph import expected_relations
 from edgewise.plans import cascade, experiments
 from edgewise.plans.common import VALID_CTE
+from edgewise.session import stored
 from oracle import duck
 
 
@@ -74,6 +75,27 @@ def test_scoring_of_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
     assert small.keys() == large.keys() and all(abs(a - b) < 1e-12 for k in small for a, b in zip(small[k], large[k]))
 
 
+def test_pairs_with_tokens_are_scored_where_they_lie(spark, monkeypatch):
+    # Made-up entities and tokens for the test; group 1 does not know "rare".
+    feats = spark.createDataFrame([("e1", "red", 2, None), ("e1", "sky", 1, None), ("e2", "sea", 1, None), ("e3", "red", 1, None), ("e3", "rare", 3, "1")],
+                                  "entity string, token string, tf long, unknown_to string")
+    pairs = spark.createDataFrame([(g, label, h, t) for g in "01" for label, h, t in (("a", "e1", "e2"), ("b", "e3", "e1"), ("b", "e2", None), (None, "e9", "e3"))],
+                                  "group string, label string, head string, tail string")
+    learned = pairs.where("label IS NOT NULL AND (group = '0' OR head <> 'e3')")
+    model = nb.build(nb.feature_counts(learned, feats), nb.class_rows(learned), {"0": 4, "1": 3})
+    scored = nb.score(model, stored(nb.with_tokens(pairs, feats)), feats, "label")
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    temps = {r["group"]: r["temp"] for r in nb.fit_temperature(model, pairs, feats).collect()}
+    key = lambda r: (r["group"], r["head"], r["tail"])
+    got = {key(r): r for r in scored.collect()}
+    monkeypatch.setattr(nb, "BROADCAST_BYTES", 0)
+    joined = {key(r): r for r in nb.score(model, pairs, feats, "label").collect()}
+    assert got.keys() == joined.keys() and len(got) == 8
+    assert all(got[k]["predicted"] == r["predicted"] and abs(got[k]["p_true"] - r["p_true"]) < 1e-12 and abs(got[k]["p_max"] - r["p_max"]) < 1e-12 for k, r in joined.items())
+    assert temps == {r["group"]: r["temp"] for r in nb.fit_temperature(model, pairs, feats).collect()}
+
+
 def test_metrics_definitions(spark):
     df = spark.createDataFrame(
         [(0, [0.7, 0.2, 0.1]), (1, [0.6, 0.3, 0.1]), (2, [0.3, 0.3, 0.4]), (0, [0.5, 0.5, 0.0])], "label int, p array<double>")
