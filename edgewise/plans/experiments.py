@@ -128,28 +128,21 @@ def _sized_features(texts: DataFrame, train_pairs: DataFrame) -> tuple[DataFrame
 def ablate_text_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Domain accuracy on the test split for head-only, tail-only, short pair and long pair text."""
     lab = cs.labelled(spark, base).where(F.col("split").isin("train", "test"))
-    lab = lab.select("edge_id", F.col("domain").alias("label"), "head", "tail", "split").checkpoint(eager=True)
-    train_pairs = lab.where(F.col("split") == "train").select("head", "tail")
+    lab = stored(lab.select(F.lit("pair").alias("group"), F.col("domain").alias("label"), "head", "tail", "split"))
+    train, test = lab.where(F.col("split") == "train"), lab.where(F.col("split") == "test").drop("group")
     tables = load(spark, base)
-    short, short_size = _sized_features(tables.entity_text_short, train_pairs)
-    long_, long_size = _sized_features(tables.entity_text_long, train_pairs)
-    none = F.lit(None).cast("string")
-    variants = {
-        "head_short": (F.col("head"), none),
-        "tail_short": (none, F.col("tail")),
-        "pair_short": (F.col("head"), F.col("tail")),
-    }
-    ex_short = None
-    for name, (h, t) in variants.items():
-        part = lab.select("edge_id", F.lit(name).alias("group"), "label", h.alias("head"), t.alias("tail"), "split")
-        ex_short = part if ex_short is None else ex_short.unionByName(part)
-    ex_long = lab.select("edge_id", F.lit("pair_long").alias("group"), "label", "head", "tail", "split")
     results = []
-    for ex, feats, size in ((ex_short, short, short_size), (ex_long, long_, long_size)):
-        train = ex.where(F.col("split") == "train")
-        model = nb.build(nb.feature_counts(train, feats), nb.class_rows(train), size)
-        test = ex.where(F.col("split") == "test").withColumnRenamed("edge_id", "qid")
-        results.append(nb.metrics(nb.score(model, test, feats), ["group"]))
+    for texts, variants in ((tables.entity_text_short, {"head_short": "h", "tail_short": "t", "pair_short": "ht"}), (tables.entity_text_long, {"pair_long": "ht"})):
+        feats, size = _sized_features(texts, train)
+        # A variant's model has the counts of its sides.
+        using = lambda side: F.array(*[F.lit(name) for name, sides in variants.items() if side in sides])
+        counts = nb.feature_counts(train, feats).drop("group").withColumn("group", F.explode(F.when(F.col("side") == "h", using("h")).otherwise(using("t"))))
+        rows = nb.class_rows(train).drop("group").withColumn("group", F.explode(F.array(*[F.lit(name) for name in variants])))
+        known = nb.with_tokens(test, feats)
+        shown = F.array(*[F.struct(F.lit(name).alias("group"), *[F.when(F.lit(c[0] in sides), F.col(c)).alias(c) for c in ("head", "tail", *nb.TOKEN_COLUMNS)])
+                          for name, sides in variants.items()])
+        scored = nb.score(nb.build(counts, rows, size), known.select("label", F.inline(shown)), feats, "label")
+        results.append(nb.metrics(scored, ["group"]))
     out = results[0].unionByName(results[1])
     return out.select(F.col("group").alias("variant"), F.col("n").alias("n_test"), "accuracy")
 
