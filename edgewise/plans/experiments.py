@@ -109,11 +109,11 @@ def new_entity_accuracy(spark: SparkSession, base: str) -> DataFrame:
     def is_new(entity: str) -> Column:
         return F.conv(F.substring(F.md5(F.concat(F.lit(f"{SEED}|"), F.col(entity))), 1, 8), 16, 10).cast("long") < TEST_BELOW
 
-    lab = cs.coarse_examples(spark, base).withColumns({"head_new": is_new("head"), "tail_new": is_new("tail")}).checkpoint(eager=True)
+    lab = stored(cs.coarse_examples(spark, base).drop("edge_id", "chunk").withColumns({"head_new": is_new("head"), "tail_new": is_new("tail")}))
     train = lab.where("split = 'train' AND NOT head_new AND NOT tail_new")
     feats, size = _sized_features(load(spark, base).entity_text_short, train)
     model = nb.build(nb.feature_counts(train, feats), nb.class_rows(train), size)
-    scored = nb.score(model, lab.where("split = 'test'"), feats)
+    scored = nb.score(model, lab.where("split = 'test'"), feats, "label")
     right = F.count_if(F.col("predicted") == F.col("label"))
     per = scored.groupBy("head_new", "tail_new", "label").agg(F.count("*").alias("n"), right.alias("right"))
     return per.groupBy("head_new", "tail_new").agg(F.sum("n").alias("n_test"), (F.max("n") / F.sum("n")).alias("majority_share"),
