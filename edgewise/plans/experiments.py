@@ -66,7 +66,7 @@ def scored_by_other_folds(spark: SparkSession, base: str, k: int = FOLDS) -> Dat
     lab = cs.labelled(spark, base)
     ex = lab.select("edge_id", F.col("domain").alias("label"), "head", "tail",
                     fold_of(pair_hash("head", "tail"), k).alias("fold")).withColumn("group", F.lit("*"))
-    ex = ex.checkpoint(eager=True)
+    ex = stored(ex)
     feats, sizes = fold_features(load(spark, base).entity_text_short, ex, k)
     per_counts = stored(nb.feature_counts(ex, feats, ("fold",)).drop("group"))
     per_rows = nb.class_rows(ex, ("fold",)).drop("group")
@@ -164,12 +164,12 @@ def incremental_domain_training(spark: SparkSession, base: str, max_rounds: int
     history = VersionedTable(spark, f"{run_dir}/history")
     best_model = VersionedTable(spark, f"{run_dir}/best_model")
     lab = cs.labelled(spark, base)
-    ex = lab.select(F.col("edge_id").alias("qid"), F.lit("*").alias("group"), F.col("domain").alias("label"),
+    ex = lab.select(F.lit("*").alias("group"), F.col("domain").alias("label"),
                     "head", "tail", "split", F.pmod("_h7", F.lit(max_rounds)).cast("int").alias("chunk"))
-    ex = ex.checkpoint(eager=True)
+    ex = stored(ex)
     feats, vocabulary = cs.text_features(load(spark, base).entity_text_short, ex.where(F.col("split") == "train"))
     size = vocabulary.count()
-    evaluated = ex.where(F.col("split").isin("train", "validation"))
+    evaluated = stored(nb.with_tokens(ex.where(F.col("split").isin("train", "validation")), feats))
     done = history.read()
     rows_done = [] if done is None else sorted(done.collect(), key=lambda r: r["round"])
     new_rounds = 0
@@ -195,7 +195,7 @@ def incremental_domain_training(spark: SparkSession, base: str, max_rounds: int
         c_new.write.mode("errorifexists").parquet(counts_path)
         k_new.write.mode("errorifexists").parquet(rows_path)
         model = nb.build(spark.read.parquet(counts_path), spark.read.parquet(rows_path), size)
-        m = {row["split"]: row for row in nb.metrics(nb.score(model, evaluated, feats), ["split"]).collect()}
+        m = {row["split"]: row for row in nb.metrics(nb.score(model, evaluated, feats, "label"), ["split"]).collect()}
         val_loss = m["validation"]["loss"] if "validation" in m else None
         earlier = [x["val_loss"] for x in rows_done if x["val_loss"] is not None]
         improved = val_loss is not None and (not earlier or val_loss < min(earlier))
