@@ -31,6 +31,21 @@ def test_texts_with_common_words_share_a_topic(spark):
     assert tp.fit_topics(docs.limit(0)).count() == 0
 
 
+def test_many_texts_are_clustered_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tp, "TEXTS_PER_TASK", 100)
+    docs = spark.createDataFrame([(f"e{i}", ["a"]) for i in range(90)], "entity string, tokens array<string>")
+    settings = {"spark.sql.shuffle.partitions": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = tp.dealt(docs, 90).rdd.getNumPartitions()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_a_regression_learns_from_counts():
     rows = [("d", "train", "/d/a", 1, 2, 300), ("d", "train", "/d/b", 3, 2, 100), ("d", "validation", "/d/b", 3, 2, 6), ("d", "validation", "/d/new", 1, 2, 2)]
     fitted = sp.fit_domain(pd.DataFrame(rows, columns=["domain", "split", "relation", "head_topic", "tail_topic", "n"]))
