@@ -60,6 +60,21 @@ def test_a_regression_learns_from_counts():
     assert np.array(alone["probs"]).min() == 1 and sp.fit_domain(pd.DataFrame(rows[2:], columns=["domain", "split", "relation", "head_topic", "tail_topic", "n"])).empty
 
 
+def test_all_rounds_are_counted_at_once(spark):
+    pairs = spark.createDataFrame([("*", "d", "a", "b", 0), ("*", "d", "a", "a", 2)], "group string, label string, head string, tail string, chunk int")
+    feats = spark.createDataFrame([("a", "x", 2), ("b", "y", 1)], "entity string, token string, tf long")
+    got = {(r["side"], r["token"]): (r["n0"], r["n1"], r["n2"], r["n3"]) for r in cascade.counts_by_round(pairs, feats, 3).collect()}
+    assert got == {("h", "x"): (None, 2, 2, 4), ("t", "y"): (None, 1, 1, 1), ("t", "x"): (None, None, None, 2)}
+
+
+def test_domains_are_counted_without_entity_names(spark, sf0001):
+    domains = cascade.specialist_set(spark, sf0001)
+    exchanges = [line for line in domains._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(edge_id" in line]
+    assert exchanges and not any("head" in line or "tail" in line for line in exchanges)
+    wanted = duck(sf0001).execute(f"WITH {VALID_CTE} SELECT domain FROM valid GROUP BY domain ORDER BY count(*), domain LIMIT 22").fetchall()
+    assert {r["domain"] for r in domains.collect()} == {d for d, in wanted}
+
+
 @pytest.fixture(scope="module")
 def metrics(spark, sf001):
     return {r["domain"]: r for r in cascade.train_relation_specialists(spark, sf001).collect()}
