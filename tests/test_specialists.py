@@ -67,12 +67,16 @@ def test_all_rounds_are_counted_at_once(spark):
     assert got == {("h", "x"): (None, 2, 2, 4), ("t", "y"): (None, 1, 1, 1), ("t", "x"): (None, None, None, 2)}
 
 
-def test_domains_are_counted_without_entity_names(spark, sf0001):
-    domains = cascade.specialist_set(spark, sf0001)
+def test_domains_are_counted_without_entity_names(spark):
+    rows = [(1, "a", "/x/p", "b"), (1, "a", "/x/p", "b"), (2, "a", "/y/q", "b"), (3, "b", "/y/q", "a"), (4, None, "/x/p", "b"), (5, "a", "/x/p", None), (6, "a", "/z/r", "b")]
+    base = {name: fresh_path(spark, name) for name in ("kg_assertions", "relation_dict")}
+    feed = spark.createDataFrame(rows, "edge_id long, head string, relation string, tail string")
+    feed.selectExpr("*", "'s' AS source", "timestamp'2026-01-01' AS asserted_at", "timestamp'2026-01-01' AS received_at").write.parquet(base["kg_assertions"])
+    spark.createDataFrame([("/x/p",), ("/y/q",)], "relation string").write.parquet(base["relation_dict"])
+    domains = cascade.specialist_set(spark, base, 1)
     exchanges = [line for line in domains._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(edge_id" in line]
     assert exchanges and not any("head" in line or "tail" in line for line in exchanges)
-    wanted = duck(sf0001).execute(f"WITH {VALID_CTE} SELECT domain FROM valid GROUP BY domain ORDER BY count(*), domain LIMIT 22").fetchall()
-    assert {r["domain"] for r in domains.collect()} == {d for d, in wanted}
+    assert [r["domain"] for r in domains.collect()] == ["x"]
 
 
 @pytest.fixture(scope="module")
