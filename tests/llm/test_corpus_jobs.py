@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from edgewise.llm import token_files
+from edgewise.llm import search, token_files
 from edgewise.llm.components import connected_components
 from edgewise.llm.decontaminate import benchmark_matches
 from edgewise.llm.learning import labelled_sample
@@ -261,6 +261,17 @@ def test_search_deals_out_queries_and_documents(docs, monkeypatch):
     assert len(whole) > 50 and sorted(map(str, similar_documents(docs, queries, k=3).collect())) == sorted(map(str, whole))
 
 
+def test_search_returns_few_results_however_texts_are_dealt(spark, monkeypatch):
+    """Random words made up for the test, in 50 tasks: a query's results don't grow with their number."""
+    rng = random.Random(5)
+    texts = [(i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12))) for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(50)
+    counts, found = [], search.found_documents
+    monkeypatch.setattr(search, "found_documents", lambda *args: (counts.append((own := found(*args)).count()), own)[1])
+    assert similar_documents(docs, docs.where("doc_id < 40"), k=10).count() == 400
+    assert len(counts) == 2 and counts[1] < 40 * 10 * 50 / 3
+
+
 def test_classifiers_learn_and_take_odd_texts(spark):
     """Invented texts: insults mark toxic ones, rows of signs mark poor ones."""
     rng = random.Random(2)
